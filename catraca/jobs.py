@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catraca.functions import clean_label, dayfirst_timestamp, hour_band, month_number, month_start
-from catraca.operators import daily, demand, finance, monthly, regression, stats
+from catraca.operators import daily, demand, finance, monthly, operations, quality, regression, stats, taps
 from catraca.plans import facts as fact_plans
 from catraca.schema import DATE, HOUR, TOTAL, VALUE
-from catraca.sources import manifest
+from catraca.sources import dialect, manifest
 from catraca.sources.landing import LandingArea, lines
 
 
@@ -345,3 +345,108 @@ def incremental_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose period has not been loaded successfully yet."""
     area = _area(spark, folder)
     return manifest.incremental_files(area.files, area.log)
+
+
+# ---- load log and operations ----------------------------------------------------------------
+
+
+def stale_running_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts still running six hours after they began, by the log's own clock."""
+    return operations.stale_running_loads(_area(spark, folder).log)
+
+
+def current_load_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest attempt of every logged file."""
+    return operations.current_load_status(operations.log_entries(_area(spark, folder).log))
+
+
+def load_attempt_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts by outcome, files and mean duration per start date."""
+    return operations.load_attempt_stats(_area(spark, folder).log)
+
+
+def row_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported against landed lines for every file whose latest attempt is ok."""
+    area = _area(spark, folder)
+    return operations.row_count_reconciliation(area.log, area.taps, area.monthly)
+
+
+def resume_interrupted_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose latest attempt is running or failed, with the attempt number to log next."""
+    return operations.interrupted_loads(_area(spark, folder).log)
+
+
+# ---- tap-line reports -----------------------------------------------------------------------
+
+
+def landing_delay_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours between the end of each daily file's day and its first landed row."""
+    area = _area(spark, folder)
+    return taps.landing_delay_by_file(area.files, area.taps)
+
+
+def late_tap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily file, taps dated before or after the file's own day."""
+    return taps.late_tap_report(_area(spark, folder).taps)
+
+
+def top_lines_by_taps(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 busiest line codes and their share of all tap lines."""
+    return taps.top_lines_by_taps(_area(spark, folder).taps)
+
+
+def distinct_cards_by_day_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct cards and exact lines per tap date."""
+    return taps.distinct_cards_by_day_approx(_area(spark, folder).taps)
+
+
+def modal_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw mode labels grouped by case-, space- and accent-folded form."""
+    return taps.modal_spelling_groups(_area(spark, folder).taps)
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily file names delivered under several paths, and whether the copies agree."""
+    area = _area(spark, folder)
+    return taps.redelivered_files(area.files, area.taps)
+
+
+def head_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 300,000 lines of every daily file, as the capped daily load reads them."""
+    area = _area(spark, folder)
+    lines = area.daily_records().select("source_path", "line_no").distinct()
+    return taps.head_per_file(lines)
+
+
+def quarantine_tap_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily lines that cannot become facts, with the first failing reason."""
+    return quality.quarantine_tap_rows(_area(spark, folder).daily_records())
+
+
+def validate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly and daily files with missing roles or unreadable numbers, and what the load does."""
+    area = _area(spark, folder)
+    return quality.validate_files(area.files, area.taps, area.monthly)
+
+
+def reconcile_monthly_with_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly summary volume against summed daily taps per month and mode."""
+    return finance.reconcile_monthly_with_daily(_monthly(spark, folder), _hourly(spark, folder))
+
+
+# ---- file dialects --------------------------------------------------------------------------
+
+
+def csv_dialect_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoding, delimiter and header of every CSV file, from its first bytes."""
+    return dialect.csv_dialect_profile(_area(spark, folder).files)
+
+
+def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Header names bound to canonical roles for every monthly and daily file."""
+    return dialect.conform_columns(_area(spark, folder).files)
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files per layout: kind, bound roles, encoding and delimiter."""
+    return dialect.schema_drift_report(_area(spark, folder).files)

@@ -22,7 +22,7 @@ ROLE_FLAGS = ["has_data", "has_hora", "has_data_hora", "has_operadora", "has_qtd
 CANDIDATES = ["d_date", "d_hour", "t_date", "t_hour", "band", "op"]
 
 
-def line_fields(records: DataFrame) -> DataFrame:
+def line_fields(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every reading of a tap line that some file layout could ask for, plus the line's role flags.
 
     Takes tap rows with copies and returns each ``(source_path, line_no)`` once: the readings
@@ -39,10 +39,12 @@ def line_fields(records: DataFrame) -> DataFrame:
         "data_hora",
         "operadora",
         "qtd",
+        *[F.col(k).alias("raw_" + k) for k in keep],
     )
     return parsed.select(
         "source_path",
         "line_no",
+        *["raw_" + k for k in keep],
         F.to_date("ts_data").alias("d_date"),
         F.hour("ts_data").alias("d_hour"),
         F.to_date("ts_stamp").alias("t_date"),
@@ -86,9 +88,9 @@ def file_roles(fields: DataFrame) -> DataFrame:
     )
 
 
-def lines_with_roles(records: DataFrame) -> DataFrame:
+def lines_with_roles(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-line readings joined to their file's roles (a one-row-per-file table)."""
-    fields = line_fields(records)
+    fields = line_fields(records, keep)
     roles = file_roles(fields).select("source_path", *[F.col(f).alias("f_" + f) for f in ROLE_FLAGS], "file_bad")
     return fields.join(roles, "source_path")
 
@@ -120,6 +122,19 @@ def default_modal_quantity(records: DataFrame) -> DataFrame:
     )
 
 
+def parsed_lines(records: DataFrame, keep: tuple[str, ...] = ("data_hora", "data", "hora", "qtd")) -> DataFrame:
+    """Each daily line once with its resolved date and hour and the raw fields named in ``keep``."""
+    df = lines_with_roles(records, keep)
+    f = {k: F.col("f_" + k) for k in ROLE_FLAGS}
+    return df.select(
+        "source_path",
+        "line_no",
+        *[F.col("raw_" + k).alias(k) for k in keep],
+        resolved_date(f["has_data"], f["has_data_hora"]).alias(DATE),
+        resolved_hour(f["has_data"], f["has_hora"], f["has_data_hora"]).cast("int").alias(HOUR),
+    )
+
+
 def union_layouts(records: DataFrame) -> DataFrame:
     """Lines of all daily layouts in one table by role name; a role a file lacks stays NULL."""
     return records.select("source_path", "line_no", "data", "hora", "data_hora", "operadora", "linha", "qtd", "cartao").distinct()

@@ -77,8 +77,8 @@ def file_periods(files: DataFrame) -> DataFrame:
     Archives count: ``transacao_be_publico_2025_05_01.csv.zip`` carries 1 May 2025.
     """
     n = F.lower("file_name")
-    month = F.try_to_date(F.concat(F.regexp_extract(n, MONTH_IN_NAME, 1), F.regexp_extract(n, MONTH_IN_NAME, 2)), F.lit("yyyyMM"))
-    day = F.try_to_date(F.regexp_extract(n, DAY_IN_NAME, 1), F.lit("yyyy_MM_dd"))
+    month = F.try_to_date(F.concat(F.regexp_extract(n, MONTH_IN_NAME, 1), F.regexp_extract(n, MONTH_IN_NAME, 2)), "yyyyMM")
+    day = F.try_to_date(F.regexp_extract(n, DAY_IN_NAME, 1), "yyyy_MM_dd")
     carried = F.when(n.rlike(MONTH_IN_NAME) & month.isNotNull(), F.struct(F.lit("monthly").alias("kind"), month.alias("period"))).when(
         n.rlike(DAY_IN_NAME) & day.isNotNull(), F.struct(F.lit("daily").alias("kind"), day.alias("period"))
     )
