@@ -39,19 +39,22 @@ def hour_band(c: Column | str) -> Column:
     return F.when(digits != "", digits.cast("int"))
 
 
-def _timestamp_from(text: Column, pattern: str, order: tuple[int, int, int]) -> Column:
-    """Validate ``text`` against ``pattern`` once, then read its numbers from a single-character split."""
-    parts = F.split(F.translate(text, "/-:.", "    "), " ")
+# Spark datetime patterns read after the regex check; the zone prefix pins the text to UTC.
+DAYFIRST_FORMAT = "Z d/M/yyyy[ H:mm[:ss[.SSSSSS]]]"
+ISO_FORMAT = "Z yyyy-M-d[ H:mm[:ss[.SSSSSS]]]"
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i))
 
-    day, month, year = (part(i).cast("int") for i in order)
-    hour = F.coalesce(part(4).cast("int"), F.lit(0))
-    minute = F.coalesce(part(5).cast("int"), F.lit(0))
-    seconds = F.concat(F.coalesce(part(6), F.lit("0")), F.lit("."), F.rpad(F.coalesce(part(7), F.lit("")), 6, "0"))
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds.cast("decimal(8,6)"))
-    return F.when(text.rlike(pattern), ts)
+def _timestamp_from(text: Column, pattern: str, fmt: str) -> Column:
+    """Wall-clock timestamp of ``text`` when it matches ``pattern`` and names a real instant.
+
+    The text is read as UTC by Spark's strict datetime parser (an impossible date such as
+    31/02 gives NULL) and its epoch microseconds are laid on the epoch without time zone, so
+    the result does not depend on the session time zone. The parser's generated code is
+    small, which keeps whole-stage methods within the size the JIT compiles.
+    """
+    parsed = F.try_to_timestamp(F.concat(F.lit("+0000 "), text), F.lit(fmt))
+    return F.when(text.rlike(pattern), F.timestamp_add("MICROSECOND", F.unix_micros(parsed), F.expr(EPOCH)))
 
 
 def dayfirst_timestamp(c: Column | str) -> Column:
@@ -61,7 +64,9 @@ def dayfirst_timestamp(c: Column | str) -> Column:
     ``2025-05-01 07:15:00``. Anything else, or an impossible date such as ``31/02/2025``, is NULL.
     """
     c = _col(c)
-    return F.coalesce(_timestamp_from(F.translate(c, "-", "/"), DAYFIRST, (1, 2, 3)), _timestamp_from(c, ISO, (3, 2, 1)))
+    return F.coalesce(
+        _timestamp_from(F.translate(c, "-", "/"), DAYFIRST, DAYFIRST_FORMAT), _timestamp_from(c, ISO, ISO_FORMAT)
+    )
 
 
 def month_start(year_text: Column | str, month: Column) -> Column:

@@ -185,13 +185,19 @@ def lower_modal(df: DataFrame) -> DataFrame:
     return df.withColumn(MODAL, F.lower(ustrip(F.col(MODAL))))
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drop rows lacking date, total or modal, and hour when any row of the table has an hour."""
+def drop_incomplete(df: DataFrame, hour_in_use: bool | None = None) -> DataFrame:
+    """Drop rows lacking date, total or modal, and hour when any row of the table has an hour.
+
+    ``hour_in_use`` states whether the hour column is in use when the caller knows it; left
+    ``None``, an ``EXISTS`` subquery over ``df`` decides, which evaluates ``df`` a second time.
+    """
     complete = df.filter(F.col(DATE).isNotNull() & F.col(TOTAL).isNotNull() & F.col(MODAL).isNotNull())
-    if HOUR not in df.columns:
+    if HOUR not in df.columns or hour_in_use is False:
         return complete
-    hour_in_use = df.filter(F.col(HOUR).isNotNull()).select(F.lit(1)).exists()
-    return complete.filter(F.col(HOUR).isNotNull() | ~hour_in_use)
+    if hour_in_use:
+        return complete.filter(F.col(HOUR).isNotNull())
+    in_use = df.filter(F.col(HOUR).isNotNull()).select(F.lit(1)).exists()
+    return complete.filter(F.col(HOUR).isNotNull() | ~in_use)
 
 
 def distinct_facts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -208,7 +214,8 @@ def clean_facts(rollup: DataFrame) -> DataFrame:
     """Per-file roll-ups to hourly facts: coerce, lower-case modal, drop incomplete, de-duplicate, non-negative."""
     df = coerce_types(rollup)
     df = lower_modal(df)
-    df = drop_incomplete(df)
+    # The roll-up keeps only lines with an hour, so the hour column is in use whenever rows exist.
+    df = drop_incomplete(df, hour_in_use=True)
     df = distinct_facts(df)
     return non_negative_volume(df).select(*HOURLY_COLUMNS)
 
