@@ -370,3 +370,173 @@ SELECT path, kind, period FROM p
 WHERE ends_with(lower(file_name), '.csv') AND size_bytes > 0
   AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.kind = p.kind AND l.period = p.period)
 """
+
+LOG_ENTRIES = "SELECT DISTINCT * FROM ingest_log"
+
+LATEST_ATTEMPTS = f"""
+SELECT source_path, max(attempt) AS attempt, count(DISTINCT attempt) AS attempts
+FROM ({LOG_ENTRIES}) GROUP BY source_path
+"""
+
+CURRENT_LOAD_STATUS = f"""
+SELECT e.source_path, e.attempt, l.attempts, e.status, e.started_at, e.finished_at, e.rows_read
+FROM ({LOG_ENTRIES}) e JOIN ({LATEST_ATTEMPTS}) l USING (source_path, attempt)
+"""
+
+STALE_RUNNING_LOADS = f"""
+WITH e AS ({LOG_ENTRIES}),
+clock AS (SELECT max(greatest(started_at, coalesce(finished_at, started_at))) AS as_of FROM e)
+SELECT source_path, attempt, started_at,
+  (epoch_us(as_of) - epoch_us(started_at)) / 3600000000.0 AS hours_running,
+  EXISTS (SELECT 1 FROM e e2 WHERE e2.source_path = e.source_path AND e2.attempt > e.attempt) AS superseded
+FROM e, clock
+WHERE status = 'running' AND started_at < as_of - INTERVAL 6 HOUR
+"""
+
+LOAD_ATTEMPT_STATS = f"""
+SELECT CAST(started_at AS DATE) AS day, count(*) AS attempts,
+  count(*) FILTER (WHERE status = 'ok') AS ok, count(*) FILTER (WHERE status = 'failed') AS failed,
+  count(*) FILTER (WHERE status = 'running') AS running, count(DISTINCT source_path) AS files,
+  avg((epoch_us(finished_at) - epoch_us(started_at)) / 1000000.0) AS mean_seconds
+FROM ({LOG_ENTRIES}) GROUP BY 1
+"""
+
+ROW_COUNT_RECONCILIATION = f"""
+WITH ok AS (SELECT source_path, rows_read FROM ({CURRENT_LOAD_STATUS}) WHERE status = 'ok'),
+found AS (
+  SELECT source_path, sum(n) AS n FROM (
+    SELECT source_path, count(DISTINCT line_no) AS n FROM tap_records GROUP BY 1
+    UNION ALL SELECT source_path, count(DISTINCT line_no) FROM monthly_records GROUP BY 1
+  ) GROUP BY 1
+)
+SELECT source_path, rows_read, CAST(coalesce(n, 0) AS BIGINT) AS rows_found,
+  CAST(coalesce(n, 0) AS BIGINT) - rows_read AS diff, CAST(coalesce(n, 0) AS BIGINT) - rows_read = 0 AS matches
+FROM ok LEFT JOIN found USING (source_path)
+"""
+
+RESUME_INTERRUPTED_LOADS = f"""
+SELECT source_path, attempt, status, started_at, attempt + 1 AS next_attempt
+FROM ({CURRENT_LOAD_STATUS}) WHERE status IN ('running', 'failed')
+"""
+
+_NAME_DAY = "try_strptime(regexp_extract(lower({0}), 'transacao_be_publico_([0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}})', 1), '%Y_%m_%d')"
+
+LANDING_DELAY_BY_FILE = f"""
+WITH daily AS (
+  SELECT source_path, CAST({_NAME_DAY.format('file_name')} AS DATE) AS file_day, modified_at
+  FROM landing_files
+  WHERE contains(lower(file_name), 'transacao_be_publico') AND ends_with(lower(file_name), '.csv')
+),
+first AS (SELECT source_path, min(loaded_at) AS first_loaded_at FROM tap_records GROUP BY 1)
+SELECT source_path, file_day, modified_at, first_loaded_at,
+  (epoch_us(first_loaded_at) - epoch_us(CAST(file_day + 1 AS TIMESTAMP))) / 3600000000.0 AS delay_hours,
+  (epoch_us(first_loaded_at) - epoch_us(CAST(file_day + 1 AS TIMESTAMP))) / 3600000000.0 > 48 AS late
+FROM daily LEFT JOIN first USING (source_path) WHERE file_day IS NOT NULL
+"""
+
+LATE_TAP_REPORT = f"""
+WITH lines AS (
+  SELECT DISTINCT source_path, line_no,
+    CAST({_NAME_DAY.format("regexp_extract(source_path, '[^/]*$', 0)")} AS DATE) AS file_day,
+    coalesce(CAST({_ts('data_hora')} AS DATE), CAST({_ts('data')} AS DATE)) AS d
+  FROM tap_records
+)
+SELECT source_path, file_day, count(*) AS lines, count(d) AS dated,
+  count(*) FILTER (WHERE d < file_day) AS late_lines,
+  CAST(max(file_day - d) FILTER (WHERE d < file_day) AS INTEGER) AS max_lag_days,
+  count(*) FILTER (WHERE d > file_day) AS later_lines
+FROM lines WHERE file_day IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_LINES_BY_TAPS = """
+WITH per AS (
+  SELECT linha, count(*) AS lines
+  FROM (SELECT DISTINCT source_path, line_no, linha FROM tap_records WHERE linha IS NOT NULL) GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, linha) AS INTEGER) AS rank, linha, lines,
+  lines / (SELECT sum(lines) FROM per) AS share
+FROM per ORDER BY lines DESC, linha LIMIT 20
+"""
+
+HEAD_PER_FILE = f"""
+SELECT source_path, line_no FROM (
+  SELECT source_path, line_no, row_number() OVER (PARTITION BY source_path ORDER BY line_no) AS r
+  FROM (SELECT DISTINCT source_path, line_no FROM tap_records WHERE source_path IN ({DAILY_PATHS}))
+) WHERE r <= 300000
+"""
+
+QUARANTINE_TAP_ROWS = f"""
+SELECT source_path, line_no,
+  CASE WHEN data_referencia IS NULL THEN 'no_date' WHEN hora_dia IS NULL THEN 'no_hour'
+       WHEN {_num_text('qtd')} IS NOT NULL AND {_num('qtd')} IS NULL THEN 'bad_quantity'
+       WHEN {_num('qtd')} < 0 THEN 'negative_quantity' END AS reason,
+  coalesce(data_hora, '') || '|' || coalesce(data, '') || '|' || coalesce(hora, '') || '|' || coalesce(qtd, '') AS raw
+FROM ({LINES_RESOLVED})
+WHERE data_referencia IS NULL OR hora_dia IS NULL
+   OR ({_num_text('qtd')} IS NOT NULL AND {_num('qtd')} IS NULL) OR {_num('qtd')} < 0
+"""
+
+REDELIVERED_FILES = """
+WITH daily AS (
+  SELECT source_path, lower(file_name) AS file_name FROM landing_files
+  WHERE contains(lower(file_name), 'transacao_be_publico') AND ends_with(lower(file_name), '.csv')
+),
+groups AS (SELECT file_name, count(DISTINCT source_path) AS copies FROM daily GROUP BY 1 HAVING count(DISTINCT source_path) >= 2),
+rows AS (
+  SELECT DISTINCT d.file_name, t.source_path, t.line_no, t.data, t.hora, t.data_hora, t.operadora, t.linha, t.qtd, t.cartao
+  FROM tap_records t JOIN daily d USING (source_path) WHERE d.file_name IN (SELECT file_name FROM groups)
+),
+held AS (
+  SELECT file_name, count(DISTINCT source_path) AS held_by FROM rows
+  GROUP BY file_name, line_no, data, hora, data_hora, operadora, linha, qtd, cartao
+),
+most AS (SELECT file_name, max(n) AS lines FROM (SELECT file_name, source_path, count(DISTINCT line_no) AS n FROM rows GROUP BY 1, 2) GROUP BY 1)
+SELECT g.file_name, g.copies,
+  coalesce((SELECT bool_and(h.held_by = g.copies) FROM held h WHERE h.file_name = g.file_name), true) AS same_lines,
+  CAST(coalesce(m.lines, 0) AS BIGINT) AS lines
+FROM groups g LEFT JOIN most m USING (file_name)
+"""
+
+VALIDATE_FILES = f"""
+WITH kinds AS ({CLASSIFY_FILES}),
+m AS (
+  SELECT source_path AS path,
+    count(*) FILTER (WHERE {_bad('qtd_transacoes')}) + count(*) FILTER (WHERE {_bad('vl_transacao')})
+      + count(*) FILTER (WHERE {_bad('vl_linha')}) + count(*) FILTER (WHERE {_bad('vl_subsidio')}) AS m_bad,
+    bool_or(modal_operadora IS NOT NULL) AS has_modal, bool_or(qtd_transacoes IS NOT NULL) AS has_quantity,
+    bool_or(ano IS NOT NULL) AS has_year, bool_or(mes IS NOT NULL) AS has_month
+  FROM (SELECT DISTINCT source_path, line_no, modal_operadora, qtd_transacoes, ano, mes, vl_transacao, vl_linha, vl_subsidio
+        FROM monthly_records) GROUP BY 1
+),
+d AS (
+  SELECT source_path AS path, count(*) FILTER (WHERE {_bad('qtd')}) AS d_bad
+  FROM (SELECT DISTINCT source_path, line_no, qtd FROM tap_records) GROUP BY 1
+),
+j AS (
+  SELECT k.path, k.kind,
+    CAST(coalesce(CASE WHEN k.kind = 'monthly' THEN m.m_bad ELSE d.d_bad END, 0) AS BIGINT) AS bad_values,
+    CASE WHEN k.kind = 'monthly' THEN list_filter([
+      CASE WHEN NOT coalesce(has_modal, false) THEN 'modal' END,
+      CASE WHEN NOT coalesce(has_month, false) THEN 'month' END,
+      CASE WHEN NOT coalesce(has_quantity, false) THEN 'quantity' END,
+      CASE WHEN NOT coalesce(has_year, false) THEN 'year' END], lambda x: x IS NOT NULL)
+    ELSE CAST([] AS VARCHAR[]) END AS missing_roles,
+    CASE WHEN k.kind = 'monthly' THEN 'fail' ELSE 'skip' END AS action
+  FROM kinds k LEFT JOIN m USING (path) LEFT JOIN d USING (path)
+  WHERE k.kind IN ('monthly', 'daily')
+)
+SELECT * FROM j WHERE bad_values > 0 OR len(missing_roles) > 0
+"""
+
+OPERATOR_PRESENCE = _over_monthly(
+    """, present AS (SELECT DISTINCT modal, data_referencia FROM facts),
+    span AS (SELECT DISTINCT data_referencia FROM facts),
+    r AS (SELECT modal, min(data_referencia) AS first_month, max(data_referencia) AS last_month,
+                 count(DISTINCT data_referencia) AS months FROM facts GROUP BY modal)
+    SELECT modal, first_month, last_month, months,
+      coalesce((SELECT list(s.data_referencia ORDER BY s.data_referencia) FROM span s
+                WHERE s.data_referencia BETWEEN r.first_month AND r.last_month
+                  AND NOT EXISTS (SELECT 1 FROM present p WHERE p.modal = r.modal AND p.data_referencia = s.data_referencia)),
+               CAST([] AS DATE[])) AS missing
+    FROM r"""
+).replace(") , present AS", "), present AS")
