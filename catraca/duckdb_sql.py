@@ -540,3 +540,13 @@ OPERATOR_PRESENCE = _over_monthly(
                CAST([] AS DATE[])) AS missing
     FROM r"""
 ).replace(") , present AS", "), present AS")
+
+MODAL_FREQUENCIES = _over_monthly(
+    """SELECT CAST(row_number() OVER (ORDER BY sum(total_validacoes) DESC, modal) AS INTEGER) AS position,
+      modal, CAST(sum(total_validacoes) AS DOUBLE) AS total_validacoes FROM facts GROUP BY modal"""
+)
+
+FACT_COUNTS_BY_TABLE = f"""
+SELECT 'monthly' AS "table", (SELECT count(*) FROM ({MONTHLY_FACTS})) AS rows
+UNION ALL SELECT 'hourly', (SELECT count(*) FROM ({HOURLY_FACTS}))
+"""

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catraca.lineage import cut_lineage
 from catraca.functions import clean_label, dayfirst_timestamp, hour_band, month_number, month_start
 from catraca.operators import daily, demand, finance, monthly, operations, quality, regression, stats, taps
 from catraca.plans import facts as fact_plans
+from catraca.plans import runs
 from catraca.schema import DATE, HOUR, TOTAL, VALUE
 from catraca.sources import dialect, manifest
 from catraca.sources.landing import LandingArea, lines
@@ -286,7 +288,7 @@ def ols_predict(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hour regression scored on a calendar split: days 24 onwards of each month are the test rows."""
     f = _hourly(spark, folder).filter(F.col(HOUR).isNotNull() & F.col(TOTAL).isNotNull())
-    split = f.withColumn("is_test", F.dayofmonth(DATE) >= 24)
+    split = cut_lineage(f.withColumn("is_test", F.dayofmonth(DATE) >= 24))
     return regression.holdout_metrics(split, HOUR, HOUR)
 
 
@@ -450,3 +452,33 @@ def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files per layout: kind, bound roles, encoding and delimiter."""
     return dialect.schema_drift_report(_area(spark, folder).files)
+
+
+# ---- written reports and runs ---------------------------------------------------------------
+
+
+def csv_report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The mode volume report written as CSV to a fresh run folder and read back."""
+    out = runs.work_folder(spark, "volume_by_modal")
+    return runs.csv_report_sink(volume_by_modal(spark, folder), out)
+
+
+def metrics_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The value-regression metrics as name/value rows, also written as CSV."""
+    out = runs.work_folder(spark, "value_regression_metrics")
+    return runs.metrics_sink(regress_volume_on_value(spark, folder), out)
+
+
+def monthly_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report run into a fresh run folder; returns the modal frequency report."""
+    return runs.monthly_analysis(_area(spark, folder), runs.work_folder(spark, "monthly_analysis"))
+
+
+def daily_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report run into a fresh run folder; returns the peak-hour report."""
+    return runs.daily_analysis(_area(spark, folder), runs.work_folder(spark, "daily_analysis"))
+
+
+def full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly then daily analysis; row counts of the two fact tables."""
+    return runs.full_run(_area(spark, folder), runs.work_folder(spark, "full_run"))

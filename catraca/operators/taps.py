@@ -104,7 +104,7 @@ def fold_text(text: str) -> str:
 
 @pandas_udf(T.StringType())
 def fold_label(labels: pd.Series) -> pd.Series:
-    return labels.map(fold_text, na_action="ignore")
+    return pd.Series([None if v is None else fold_text(v) for v in labels], dtype=object)
 
 
 def modal_spelling_groups(taps: DataFrame) -> DataFrame:
