@@ -550,3 +550,16 @@ FACT_COUNTS_BY_TABLE = f"""
 SELECT 'monthly' AS "table", (SELECT count(*) FROM ({MONTHLY_FACTS})) AS rows
 UNION ALL SELECT 'hourly', (SELECT count(*) FROM ({HOURLY_FACTS}))
 """
+
+STREAM_DEDUP_TAPS = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT t.*, row_number() OVER (PARTITION BY source_path, line_no ORDER BY loaded_at) AS rn FROM tap_records t
+) WHERE rn = 1
+"""
+
+STREAM_FILE_ARRIVALS = """
+SELECT source_path, count(*) AS rows_landed, count(DISTINCT line_no) AS lines,
+  count(*) - count(DISTINCT line_no) AS repeated_rows, max(line_no) AS max_line_no,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM tap_records GROUP BY source_path
+"""

@@ -16,6 +16,7 @@ from catraca.functions import clean_label, dayfirst_timestamp, hour_band, month_
 from catraca.operators import daily, demand, finance, monthly, operations, quality, regression, stats, taps
 from catraca.plans import facts as fact_plans
 from catraca.plans import runs
+from catraca.streaming import landing as streams
 from catraca.schema import DATE, HOUR, TOTAL, VALUE
 from catraca.sources import dialect, manifest
 from catraca.sources.landing import LandingArea, lines
@@ -482,3 +483,38 @@ def daily_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly then daily analysis; row counts of the two fact tables."""
     return runs.full_run(_area(spark, folder), runs.work_folder(spark, "full_run"))
+
+
+# ---- streams --------------------------------------------------------------------------------
+
+
+def _table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def _tap_monitor(spark: SparkSession, folder: str) -> str:
+    out = runs.work_folder(spark, "tap_monitor")
+    streams.run_tap_monitor(spark, _table_path(folder, "tap_records"), _area(spark, folder).files, out)
+    return out
+
+
+def stream_dedup_taps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tap line once, as kept by the landing stream's clean table."""
+    return streams.clean_lines(spark, _tap_monitor(spark, folder))
+
+
+def stream_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tap file: rows and lines landed, repeats and landing times, from the landing stream."""
+    return streams.file_arrivals(spark, _tap_monitor(spark, folder))
+
+
+def stream_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly tap totals kept current by the landing stream, late rows and bad files included."""
+    return streams.hourly_facts(spark, _tap_monitor(spark, folder))
+
+
+def stream_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of the inventory stream, profiled once when it first appears."""
+    out = runs.work_folder(spark, "file_monitor")
+    streams.run_file_monitor(spark, _table_path(folder, "landing_files"), out)
+    return streams.new_files(spark, out)
