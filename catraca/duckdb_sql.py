@@ -563,3 +563,19 @@ SELECT source_path, count(*) AS rows_landed, count(DISTINCT line_no) AS lines,
   min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM tap_records GROUP BY source_path
 """
+
+INCREMENTAL_LOAD = f"""
+WITH ok AS (SELECT DISTINCT source_path FROM ingest_log WHERE status = 'ok'),
+cand AS (
+  SELECT source_path, 'daily' AS kind FROM ({DAILY_PATHS})
+  UNION ALL SELECT path, 'monthly' FROM ({DEDUPE_FILES})
+),
+lines AS (
+  SELECT source_path, count(DISTINCT line_no) AS n FROM (
+    SELECT source_path, line_no FROM tap_records UNION ALL SELECT source_path, line_no FROM monthly_records
+  ) GROUP BY 1
+)
+SELECT c.source_path, c.kind, coalesce(l.n, 0) AS rows
+FROM cand c LEFT JOIN lines l USING (source_path)
+WHERE c.source_path NOT IN (SELECT source_path FROM ok)
+"""

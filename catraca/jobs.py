@@ -15,7 +15,7 @@ from catraca.lineage import cut_lineage
 from catraca.functions import clean_label, dayfirst_timestamp, hour_band, month_number, month_start
 from catraca.operators import daily, demand, finance, monthly, operations, quality, regression, stats, taps
 from catraca.plans import facts as fact_plans
-from catraca.plans import runs
+from catraca.plans import loads, runs
 from catraca.streaming import landing as streams
 from catraca.schema import DATE, HOUR, TOTAL, VALUE
 from catraca.sources import dialect, manifest
@@ -518,3 +518,34 @@ def stream_new_files(spark: SparkSession, folder: str) -> DataFrame:
     out = runs.work_folder(spark, "file_monitor")
     streams.run_file_monitor(spark, _table_path(folder, "landing_files"), out)
     return streams.new_files(spark, out)
+
+
+# ---- loads that change fact tables ----------------------------------------------------------
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Files loaded by an incremental run: those without an ok entry in the load log."""
+    return loads.incremental_load(_area(spark, folder), runs.work_folder(spark, "incremental_load"))
+
+
+def upsert_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly facts after merging all daily files into a table holding the files before June 2025."""
+    area = _area(spark, folder)
+    table = runs.work_folder(spark, "hourly_rollups")
+    rollups = fact_plans.daily_rollup(area)
+    day = taps.name_day(F.element_at(F.split("source_path", "/"), -1))
+    existing = runs.write_table(rollups.filter(day < F.lit("2025-06-01").cast("date")), loads.new_version(table))
+    return loads.upsert_hourly_facts(existing, rollups, table)
+
+
+def replace_monthly_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly facts after replacing, month by month, a table of January to March with all files."""
+    area = _area(spark, folder)
+    table = runs.work_folder(spark, "monthly_facts")
+    existing = runs.write_table(loads.monthly_facts_of_months(area, [1, 2, 3]), loads.new_version(table))
+    return loads.replace_monthly_periods(existing, fact_plans.load_monthly_facts(area), table)
+
+
+def backfill_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly facts rebuilt one file day at a time, per-key totals summed across files."""
+    return loads.backfill_days(_area(spark, folder), runs.work_folder(spark, "backfill"))
