@@ -579,3 +579,23 @@ SELECT c.source_path, c.kind, coalesce(l.n, 0) AS rows
 FROM cand c LEFT JOIN lines l USING (source_path)
 WHERE c.source_path NOT IN (SELECT source_path FROM ok)
 """
+
+STREAM_HOURLY_FACTS_WATERMARKED = f"""
+WITH l AS (
+  SELECT r.data_referencia, r.hora_dia, lower({_strip('r.modal')}) AS modal, r.quantity,
+    r.data_referencia + r.hora_dia * INTERVAL 1 HOUR AS event,
+    (SELECT min(t.loaded_at) FROM tap_records t WHERE t.source_path = r.source_path AND t.line_no = r.line_no) AS loaded_at
+  FROM ({LINES_RESOLVED}) r
+  WHERE NOT r.f_bad AND r.data_referencia IS NOT NULL AND r.hora_dia IS NOT NULL
+),
+inst AS (SELECT loaded_at, max(event) AS m FROM l GROUP BY 1),
+marks AS (
+  SELECT loaded_at, max(m) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 48 HOUR AS watermark
+  FROM inst
+),
+scored AS (SELECT l.*, coalesce(l.event < m.watermark, false) AS late FROM l JOIN marks m USING (loaded_at))
+SELECT data_referencia, hora_dia, modal,
+  CAST(coalesce(sum(quantity) FILTER (WHERE NOT late), 0) AS DOUBLE) AS total_validacoes,
+  count(*) FILTER (WHERE late) AS late_rows
+FROM scored GROUP BY 1, 2, 3
+"""

@@ -196,3 +196,32 @@ def quarantine_reasons(parsed: DataFrame) -> DataFrame:
     )
     raw = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in ("data_hora", "data", "hora", "qtd")])
     return parsed.select("source_path", "line_no", reason.alias("reason"), raw.alias("raw"))
+
+
+def watermarked_hourly_totals(lines: DataFrame, delay_hours: int = 48) -> DataFrame:
+    """Hourly totals when rows arrive in ``loaded_at`` order under a ``delay_hours`` watermark.
+
+    ``lines`` holds one row per line with ``data_referencia``, ``hora_dia``, ``modal``,
+    ``quantity`` and ``loaded_at``. A row's watermark is the latest event time among rows landed
+    strictly earlier, minus the delay; rows behind it are late and counted instead of summed.
+    The running maximum is taken in two levels (per landing hour, then inside the hour) so no
+    window spans the whole table.
+    """
+    event = F.timestamp_add("HOUR", F.col(HOUR), F.col(DATE).cast("timestamp_ntz"))
+    rows = lines.select("*", event.alias("event"), F.date_trunc("hour", "loaded_at").alias("bucket"))
+    per_instant = rows.groupBy("bucket", "loaded_at").agg(F.max("event").alias("m"))
+    per_bucket = per_instant.groupBy("bucket").agg(F.max("m").alias("bm"))
+    earlier_buckets = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before_bucket = per_bucket.select("bucket", F.max("bm").over(earlier_buckets).alias("before_bucket"))
+    earlier_in_bucket = Window.partitionBy("bucket").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_instant.select("bucket", "loaded_at", F.max("m").over(earlier_in_bucket).alias("before_instant")).join(
+        before_bucket, "bucket"
+    )
+    latest = F.greatest("before_bucket", "before_instant")
+    marks = marks.select("loaded_at", F.timestamp_add("HOUR", F.lit(-delay_hours), latest).alias("watermark"))
+    late = F.coalesce(F.col("event") < F.col("watermark"), F.lit(False))
+    scored = rows.join(marks, "loaded_at").withColumn("late", late)
+    return scored.groupBy(DATE, HOUR, "modal").agg(
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("quantity"))), F.lit(0.0)).alias("total_validacoes"),
+        F.count(F.when(F.col("late"), 1)).alias("late_rows"),
+    )
