@@ -25,21 +25,19 @@ CANDIDATES = ["d_date", "d_hour", "t_date", "t_hour", "band", "op"]
 def line_fields(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every reading of a tap line that some file layout could ask for, plus the line's role flags.
 
-    Takes tap rows with copies and returns each ``(source_path, line_no)`` once: the readings
-    are projected first and copies removed by a hash ``distinct`` over those narrow columns.
+    Takes tap rows with copies and returns each ``(source_path, line_no)`` once. Copies are
+    removed first, by a hash ``distinct`` over the raw fields the readings need, so each line is
+    parsed once however often it landed, and the parsing runs on the shuffle's partitions rather
+    than on the scan's. ``keep`` names raw fields to carry along unchanged (as ``raw_<name>``).
     """
+    raw = records.select(
+        "source_path", "line_no", "data", "hora", "data_hora", "operadora", "qtd", *[F.col(k).alias("raw_" + k) for k in keep]
+    ).distinct()
     bad = br_number_is_bad("qtd")
-    parsed = records.select(
-        "source_path",
-        "line_no",
+    parsed = raw.select(
+        "*",
         dayfirst_timestamp("data").alias("ts_data"),
         dayfirst_timestamp("data_hora").alias("ts_stamp"),
-        "hora",
-        "data",
-        "data_hora",
-        "operadora",
-        "qtd",
-        *[F.col(k).alias("raw_" + k) for k in keep],
     )
     return parsed.select(
         "source_path",
@@ -58,7 +56,7 @@ def line_fields(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("data_hora").isNotNull().alias("has_data_hora"),
         F.col("operadora").isNotNull().alias("has_operadora"),
         F.col("qtd").isNotNull().alias("has_qtd"),
-    ).distinct()
+    )
 
 
 def resolved_date(f_data: Column, f_stamp: Column) -> Column:
