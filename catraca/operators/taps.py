@@ -58,9 +58,10 @@ def late_tap_report(taps: DataFrame) -> DataFrame:
     """Per daily file: lines, dated lines, lines dated before or after the file's day, largest lag."""
     segment = F.element_at(F.split("source_path", "/"), -1)
     lines = (
-        taps.select("source_path", "line_no", name_day(segment).alias("file_day"), tap_date().alias("d"))
-        .filter(F.col("file_day").isNotNull())
+        taps.select("source_path", "line_no", "data", "data_hora")
         .distinct()
+        .select("source_path", "line_no", name_day(segment).alias("file_day"), tap_date().alias("d"))
+        .filter(F.col("file_day").isNotNull())
     )
     lag = F.datediff("file_day", "d")
     return lines.groupBy("source_path", "file_day").agg(
@@ -86,9 +87,10 @@ def distinct_cards_by_day_approx(taps: DataFrame, relative_error: float = 0.02)
     """Per tap date, a HyperLogLog++ estimate of distinct cards and the exact number of lines."""
     lines = (
         taps.filter(F.col("cartao").isNotNull())
-        .select("source_path", "line_no", "cartao", tap_date().alias(DATE))
-        .filter(F.col(DATE).isNotNull())
+        .select("source_path", "line_no", "cartao", "data", "data_hora")
         .distinct()
+        .select("cartao", tap_date().alias(DATE))
+        .filter(F.col(DATE).isNotNull())
     )
     return lines.groupBy(DATE).agg(
         F.approx_count_distinct("cartao", relative_error).alias("cards"), F.count("*").alias("lines")
