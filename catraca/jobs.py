@@ -18,7 +18,7 @@ from catraca.plans import facts as fact_plans
 from catraca.plans import loads, runs
 from catraca.streaming import landing as streams
 from catraca.schema import DATE, HOUR, TOTAL, VALUE
-from catraca.sources import dialect, manifest
+from catraca.sources import dialect, manifest, scan
 from catraca.sources.landing import LandingArea, lines
 
 
@@ -572,3 +572,8 @@ def stream_hourly_facts_watermarked(spark: SparkSession, folder: str) -> DataFra
         .agg(F.min("loaded_at").alias("loaded_at"))
     )
     return taps.watermarked_hourly_totals(lines)
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of every CSV file from the bytes it landed with, split by its own dialect."""
+    return scan.scan_csv_bytes(_area(spark, folder).files)

@@ -1,0 +1,74 @@
+"""Reading headed CSV bytes of mixed encoding and delimiter into raw string rows with lineage.
+
+The input is one row per file with its bytes (the inventory's ``head_bytes``, or the
+``content`` of a ``binaryFile`` read). Each file's dialect comes from its first bytes; the text
+is split into lines and every line into fields with native expressions, so a file's lines are
+parsed in parallel after the explode. When a file is longer than the bytes given, its last,
+possibly cut, line is left out and the rows are marked incomplete.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from catraca.sources.dialect import csv_files, profile_column
+
+HEAD_BYTES = 8192
+LINE_BREAK = r"\r\n|\r|\n"
+
+
+def _field_pattern(delimiter: str) -> str:
+    """A delimiter and the CSV field after it: a quoted field ("" inside) or plain text.
+
+    Lines are matched with one delimiter put in front, so every match consumes a delimiter and
+    no empty match can be skipped.
+    """
+    return f'{delimiter}("(?:[^"]|"")*"|[^{delimiter}]*)'
+
+
+def _unquote(field: F.Column) -> F.Column:
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def split_fields(line: F.Column, delimiter: F.Column) -> F.Column:
+    """The fields of a CSV line for a ';' or ',' delimiter, quotes removed."""
+    led = F.concat(delimiter, line)
+    fields = F.when(delimiter == ";", F.regexp_extract_all(led, F.lit(_field_pattern(";")), 1)).otherwise(
+        F.regexp_extract_all(led, F.lit(_field_pattern(",")), 1)
+    )
+    return F.transform(fields, _unquote)
+
+
+def scan_csv_bytes(files: DataFrame, content: str = "head_bytes") -> DataFrame:
+    """Data lines of every non-empty CSV file: path, 1-based line number, header and fields.
+
+    UTF-8 text is taken as is (a character cut at the end of the bytes lies in the dropped last
+    line); other files are read as ISO-8859-1, which decodes every byte.
+    """
+    f = csv_files(files).select(
+        "source_path",
+        "size_bytes",
+        F.col(content).alias("content"),
+        profile_column(F.substring(content, 1, HEAD_BYTES)).alias("p"),
+    )
+    text = F.when(F.col("p.encoding") == "UTF-8", F.col("content").cast("string")).otherwise(
+        F.decode("content", "ISO-8859-1")
+    )
+    complete = F.col("size_bytes") <= F.octet_length("content")
+    lines = F.split(text, LINE_BREAK)
+    n = F.size(lines) - F.when(complete, 0).otherwise(1)
+    body = F.slice(lines, 2, F.greatest(n - 1, F.lit(0)))
+    rows = f.select(
+        "source_path", F.col("p.delimiter").alias("delimiter"), F.col("p.header").alias("header"),
+        complete.alias("complete"), F.posexplode(body).alias("i", "line"),
+    ).filter(F.col("line") != "")
+    return rows.select(
+        "source_path",
+        (F.col("i") + 1).cast("long").alias("line_no"),
+        "header",
+        split_fields(F.col("line"), F.col("delimiter")).alias("fields"),
+        "complete",
+    )

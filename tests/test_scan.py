@@ -1,0 +1,48 @@
+"""The CSV byte scan against Python's csv module over the same bytes."""
+
+from __future__ import annotations
+
+import csv
+import os
+
+from catraca.sources.dialect import profile_head
+from catraca.sources.landing import LandingArea
+from catraca.sources.scan import scan_csv_bytes
+
+
+def _expected(files):
+    rows = []
+    for f in files:
+        if not f.file_name.lower().endswith(".csv") or f.size_bytes <= 0:
+            continue
+        head = bytes(f.head_bytes)
+        p = profile_head(head)
+        text = head.decode("utf-8", errors="replace") if p["encoding"] == "UTF-8" else head.decode("latin-1")
+        lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+        complete = f.size_bytes <= len(head)
+        body = lines[1 : len(lines) - (0 if complete else 1)]
+        for i, line in enumerate(body, start=1):
+            if line:
+                fields = next(csv.reader([line], delimiter=p["delimiter"]))
+                rows.append((f.source_path, i, tuple(fields), complete))
+    return sorted(rows)
+
+
+def test_scan_matches_python_csv(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        files = LandingArea(spark, os.path.join(data_dir, folder)).files
+        got = sorted(
+            (r.source_path, r.line_no, tuple(r.fields), r.complete) for r in scan_csv_bytes(files).collect()
+        )
+        assert got == _expected(files.collect())
+
+
+def test_quoted_fields(spark):
+    # Made-up file bytes: quoted delimiters, doubled quotes and an empty last field.
+    body = 'a;b;c\r\n"x;1";"say ""hi""";\r\n2;;"3"\r\n'.encode("utf-8")
+    files = spark.createDataFrame(
+        [("f/transacao_be_publico_2025_05_01.csv", "transacao_be_publico_2025_05_01.csv", len(body), body)],
+        "source_path string, file_name string, size_bytes long, head_bytes binary",
+    )
+    got = [(r.line_no, list(r.fields)) for r in scan_csv_bytes(files).orderBy("line_no").collect()]
+    assert got == [(1, ["x;1", 'say "hi"', ""]), (2, ["2", "", "3"])]
