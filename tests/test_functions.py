@@ -87,6 +87,7 @@ def test_fold_text_groups_spellings():
 
 
 def test_profile_head_encoding_and_delimiter():
+    # File heads made up for the test, in Latin-1 and in UTF-8 cut inside a character.
     latin = "data;hora;operadora;qtd\r\n01/05/2025;07h;Ônibus;1\n".encode("latin-1")
     p = profile_head(latin)
     assert p == {"encoding": "ISO-8859-1", "delimiter": ";", "header": ["data", "hora", "operadora", "qtd"]}

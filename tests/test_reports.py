@@ -24,6 +24,7 @@ def test_head_per_file_matches_a_full_window(spark):
 
 
 def test_redelivered_files(spark):
+    # File names, tap lines and card tokens below are made up for the test.
     files = spark.createDataFrame(
         [
             ("publico/a/transacao_be_publico_2025_05_01.csv", "transacao_be_publico_2025_05_01.csv"),
@@ -52,6 +53,7 @@ def test_redelivered_files(spark):
 def test_stale_running_loads_and_status(spark):
     cols = "source_path string, attempt int, started_at timestamp, finished_at timestamp, status string, rows_read long, message string"
     d = dt.datetime
+    # A load log made up for the test: a stuck first attempt written twice, then a later success.
     log = spark.createDataFrame(
         [
             ("f1", 1, d(2025, 5, 1, 0), None, "running", None, None),
