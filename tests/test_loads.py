@@ -44,3 +44,26 @@ def test_upsert_twice_changes_nothing(spark, data_dir, scratch_dir):
     twice = loads.upsert_hourly_facts(once, rollups, scratch_dir)
     expected = [tuple(r) for r in fact_plans.load_daily_facts(area).collect()]
     assert same([tuple(r) for r in twice.collect()], expected)
+
+
+def test_redo_interrupted_loads_counts_no_tap_twice(spark, data_dir, scratch_dir):
+    area = LandingArea(spark, os.path.join(data_dir, "odd"))
+    rollups = fact_plans.daily_rollup(area)
+    daily_files = [r.source_path for r in area.daily_paths().orderBy("source_path").collect()]
+    stuck = daily_files[0]
+    # A made-up stop: the latest attempt of one file is still running, and the table holds a
+    # doubled partial roll-up of that file.
+    partial = rollups.filter(F.col("source_path") == stuck)
+    table = loads.write_table(rollups.unionByName(partial), loads.new_version(scratch_dir))
+    log = area.log.filter(F.col("source_path") != stuck).unionByName(
+        area.log.filter(F.col("source_path") == stuck)
+        .limit(1)
+        .select("source_path", F.lit(99).alias("attempt"), "started_at", F.lit(None).cast("timestamp").alias("finished_at"),
+                F.lit("running").alias("status"), F.lit(None).cast("long").alias("rows_read"), F.lit(None).cast("string").alias("message"))
+    )
+    area.__dict__["log"] = log
+    facts = loads.redo_interrupted_loads(area, table, scratch_dir, os.path.join(scratch_dir, "log"))
+    expected = [tuple(r) for r in fact_plans.load_daily_facts(area).collect()]
+    assert same([tuple(r) for r in facts.collect()], expected)
+    entries = spark.read.parquet(os.path.join(scratch_dir, "log")).filter(F.col("source_path") == stuck).collect()
+    assert [(e.attempt, e.status) for e in entries] == [(100, "ok")]
