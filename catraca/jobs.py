@@ -2,7 +2,7 @@
 
 These are the entry points a scheduler or a notebook calls. Each reads the landing tables of
 ``folder`` (see :mod:`catraca.sources.landing`) and composes the operators; nothing is
-collected to the driver except where a job's contract is itself a decision (a load that must
+collected to the Spark driver except where a job's result is itself a decision (a load that must
 stop, a bounded list of files to read).
 """
 
