@@ -599,3 +599,8 @@ SELECT data_referencia, hora_dia, modal,
   count(*) FILTER (WHERE late) AS late_rows
 FROM scored GROUP BY 1, 2, 3
 """
+
+DESCRIBE_VOLUME = f"""
+SELECT 'monthly' AS "table", * FROM ({DESCRIBE_MONTHLY_VOLUME})
+UNION ALL SELECT 'hourly', * FROM ({DESCRIBE_HOURLY_VOLUME})
+"""

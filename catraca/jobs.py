@@ -193,6 +193,13 @@ def peak_hour_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return demand.peak_hour_by_day(_hourly(spark, folder))
 
 
+def describe_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptive statistics of tap volume in both fact tables, one row per table."""
+    monthly = stats.describe_volume(_monthly(spark, folder)).select(F.lit("monthly").alias("table"), "*")
+    hourly = stats.describe_volume(_hourly(spark, folder)).select(F.lit("hourly").alias("table"), "*")
+    return monthly.unionByName(hourly)
+
+
 def describe_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptive statistics of hourly fact volume."""
     return stats.describe_volume(_hourly(spark, folder))
