@@ -1,0 +1,126 @@
+"""CSV members of ZIP archives of daily taps, read as raw lines with lineage.
+
+Each archive is read by one task with ``mapInPandas``: local file headers are walked in order
+and every ``.csv`` member is inflated as a stream, so memory stays bounded by one batch of lines
+whatever the archive's size. Lines leave Python in batches; splitting them into fields happens
+in Spark with the same expressions as the plain CSV scan. A cut or damaged archive yields the
+complete lines read before the damage.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from catraca.sources.dialect import head_encoding
+from catraca.sources.scan import split_fields
+
+LOCAL_HEADER = b"PK\x03\x04"
+LINES_PER_BATCH = 10_000
+INFLATE_CHUNK = 1 << 20
+LINES = T.StructType(
+    [
+        T.StructField("source_path", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+
+def _inflate(data: bytes, start: int, method: int, size: int) -> Iterator[bytes]:
+    """Decompressed chunks of one member (stored or deflated); stops quietly at damaged data."""
+    if method == 0:
+        end = start + size if size else len(data)
+        for i in range(start, end, INFLATE_CHUNK):
+            yield data[i : min(end, i + INFLATE_CHUNK)]
+        return
+    if method != 8:
+        return
+    inflater = zlib.decompressobj(-15)
+    end = start + size if size else len(data)
+    for i in range(start, end, INFLATE_CHUNK):
+        try:
+            out = inflater.decompress(data[i : min(end, i + INFLATE_CHUNK)])
+        except zlib.error:
+            return
+        if out:
+            yield out
+        if inflater.eof:
+            return
+
+
+def csv_member_lines(data: bytes) -> Iterator[tuple[str, int, str]]:
+    """(member, line number, text) of every line of every CSV member; line 0 is the header.
+
+    A member's last line is kept only when the member was read to its end.
+    """
+    pos = 0
+    while data[pos : pos + 4] == LOCAL_HEADER and pos + 30 <= len(data):
+        flags, method = struct.unpack("<HH", data[pos + 6 : pos + 10])
+        size, full = struct.unpack("<II", data[pos + 18 : pos + 26])
+        name_len, extra_len = struct.unpack("<HH", data[pos + 26 : pos + 30])
+        name = data[pos + 30 : pos + 30 + name_len].decode("utf-8", "replace")
+        start = pos + 30 + name_len + extra_len
+        if flags & 0x08 or start + size > len(data):
+            size = 0
+        if name.lower().endswith(".csv"):
+            pending, line_no, encoding, seen = b"", 0, None, 0
+            for chunk in _inflate(data, start, method, size):
+                seen += len(chunk)
+                pending += chunk
+                if encoding is None:
+                    encoding = "utf-8" if head_encoding(pending[:8192]) == "UTF-8" else "latin-1"
+                *complete, pending = pending.replace(b"\r\n", b"\n").replace(b"\r", b"\n").split(b"\n")
+                for raw in complete:
+                    yield name, line_no, raw.decode(encoding, "replace")
+                    line_no += 1
+            if pending and seen == full and encoding is not None:
+                yield name, line_no, pending.decode(encoding, "replace")
+        if not size:
+            return
+        pos = start + size
+
+
+def _lines_of_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows: list[tuple] = []
+    for pdf in batches:
+        for path, data in zip(pdf["source_path"], pdf["content"]):
+            for member, line_no, text in csv_member_lines(bytes(data)):
+                rows.append((path, member, line_no, text))
+                if len(rows) >= LINES_PER_BATCH:
+                    yield pd.DataFrame(rows, columns=LINES.fieldNames())
+                    rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=LINES.fieldNames())
+
+
+def zip_member_lines(archives: DataFrame, content: str = "head_bytes") -> DataFrame:
+    """Raw lines of the CSV members of every archive (``source_path`` and its bytes)."""
+    return archives.select("source_path", F.col(content).alias("content")).mapInPandas(_lines_of_archives, LINES)
+
+
+def zip_csv_scan(files: DataFrame, content: str = "head_bytes") -> DataFrame:
+    """Data lines of the CSV members of ZIP archives: archive path, member, line, header and fields."""
+    archives = files.filter(F.lower("file_name").endswith(".zip") & (F.col("size_bytes") > 0))
+    lines = zip_member_lines(archives, content)
+    header = lines.filter(F.col("line_no") == 0).select(
+        "source_path",
+        "member",
+        F.when(F.size(F.split("line", ";")) >= F.size(F.split("line", ",")), F.lit(";")).otherwise(F.lit(",")).alias("delimiter"),
+        F.col("line").alias("header_line"),
+    )
+    body = lines.filter((F.col("line_no") > 0) & (F.col("line") != "")).join(header, ["source_path", "member"])
+    return body.select(
+        "source_path",
+        "member",
+        "line_no",
+        F.split("header_line", F.col("delimiter")).alias("header"),
+        split_fields(F.col("line"), F.col("delimiter")).alias("fields"),
+    )

@@ -1,0 +1,44 @@
+"""ZIP archive scan on archives built in the test, whole and cut."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+
+from catraca.sources.archives import zip_csv_scan
+
+
+def _archive() -> bytes:
+    # A made-up archive: one daily CSV member (Latin-1, ';') and one non-CSV member.
+    text = "Data;Hora;Operadora;Qtd\r\n01/05/2025;07h;Ônibus;1.234\r\n01/05/2025;08h;\"METRÔ;X\";2\r\n"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as z:
+        z.writestr("transacao_be_publico_2025_05_01.csv", text.encode("latin-1"))
+        z.writestr("leia_me.txt", "made up")
+    return buf.getvalue()
+
+
+def _files(spark, data: bytes, size: int):
+    return spark.createDataFrame(
+        [("publico/a/transacao_be_publico_2025_05_01.csv.zip", "transacao_be_publico_2025_05_01.csv.zip", size, data)],
+        "source_path string, file_name string, size_bytes long, head_bytes binary",
+    )
+
+
+def test_zip_scan_reads_csv_members(spark):
+    data = _archive()
+    rows = zip_csv_scan(_files(spark, data, len(data))).orderBy("line_no").collect()
+    assert [(r.member, r.line_no, list(r.fields)) for r in rows] == [
+        ("transacao_be_publico_2025_05_01.csv", 1, ["01/05/2025", "07h", "Ônibus", "1.234"]),
+        ("transacao_be_publico_2025_05_01.csv", 2, ["01/05/2025", "08h", "METRÔ;X", "2"]),
+    ]
+    assert list(rows[0].header) == ["Data", "Hora", "Operadora", "Qtd"]
+
+
+def test_cut_or_damaged_archives_give_no_partial_lines(spark):
+    data = _archive()
+    cut = zip_csv_scan(_files(spark, data[:40], len(data))).collect()
+    assert all(len(r.fields) == 4 for r in cut)
+    # Bytes that start like an archive but hold no valid member data.
+    junk = b"PK\x03\x04" + bytes(range(60))
+    assert zip_csv_scan(_files(spark, junk, 57283)).count() == 0
