@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catraca.llm import jaccard
+from catraca.llm import jaccard, vectors
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its number of distinct four-word shingles and its component of near copies (85 %)."""
     return jaccard.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=4, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding with its number of neighbours at a cosine of 0.95 or more, its component, and whether it stays."""
+    return vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), similarity=0.95)
