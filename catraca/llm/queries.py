@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catraca.llm import jaccard, vectors
+from catraca.lineage import scratch_path
+from catraca.llm import credentials, jaccard, token_shards, vectors
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,3 +19,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding with its number of neighbours at a cosine of 0.95 or more, its component, and whether it stays."""
     return vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), similarity=0.95)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents written as token shards and read back: position, length and checksum of each one's ids."""
+    path = scratch_path(spark)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_shards.write_shards(spark.read.parquet(f"{folder}/documents.parquet"), path, file, end_id=1)
+    return token_shards.token_index(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the number of its secrets by strong kind, a digest of their places, and all places."""
+    found = credentials.find_credentials(spark.read.parquet(f"{folder}/documents.parquet"))
+    strong = ", ".join(f"'{x}'" for x in credentials.STRONG)
+    places = lambda rows: f"array_join(transform({rows}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
+    return found.select(
+        "doc_id",
+        *(F.expr(f"cast(size(filter(found, x -> x.kind = '{x}')) as long)").alias(f"n_{x}") for x in credentials.STRONG),
+        F.sha2(F.expr(places(f"filter(found, x -> x.kind in ({strong}))")), 256).alias("base_sha256"),
+        F.expr(places("found")).alias("spans"),
+    )
