@@ -53,9 +53,10 @@ def _block(page: Column, blocks: int) -> Column:
 
 
 def _bits(page: Column) -> list[Column]:
-    """One bit for each word of the block, from a second hash."""
-    second = F.xxhash64(F.lit("bits"), page)
-    return [F.expr("1L").bitwiseAND(1) * F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(second, 5 * i).bitwiseAND(31).cast("int")) for i in range(_WORDS)]
+    """One bit for each word of the block, each chosen by five bits of a second hash."""
+    second, one = F.xxhash64(F.lit("bits"), page), F.lit(1).cast("long")
+    picks = [F.shiftrightunsigned(second, 5 * i).bitwiseAND(31).cast("int") for i in range(_WORDS)]
+    return [F.call_function("shiftleft", one, pick) for pick in picks]
 
 
 def judge(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str, str]], max_blocks: int = 1 << 18) -> DataFrame:
