@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from catraca.lineage import cut_lineage
 from catraca.llm.components import connected_components
@@ -27,6 +27,8 @@ from catraca.llm.words import in_slices, list_column, shingles, texts
 
 #: Counters of one row of the partial count tables.
 _CHUNK = 1 << 16
+#: Bits of the map of shared shingles, which is broadcast: 2 ** 19 words.
+_MAP_BITS = 25
 
 
 def _count_buckets(size: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -37,7 +39,7 @@ def _count_buckets(size: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]],
             if found:
                 counts += np.bincount((np.concatenate(found) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
         if counts.any():
-            parts = counts.astype(np.uint32).reshape(-1, min(_CHUNK, 1 << bits))
+            parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, min(_CHUNK, 1 << bits))
             yield pa.record_batch({"chunk": pa.array(range(len(parts)), pa.int32()), "counts": pa.array([x.tobytes() for x in parts])})
 
     return run
@@ -47,7 +49,7 @@ def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in in_slices(batches, 64):
         for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-            total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+            total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
     if total:
         yield pa.record_batch({"chunk": pa.array(list(total), pa.int32()), "counts": pa.array([x.tobytes() for x in total.values()])})
 
@@ -55,7 +57,8 @@ def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rarity(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     """For each hash bucket a class from 0 to 31 that rises with the number of documents in it.
 
-    All documents are counted. The table has ``2 ** bits`` bytes at any corpus size.
+    All documents are counted; one task's share of a bucket ends at 255. The table has ``2 ** bits`` bytes at any
+    corpus size.
     """
     parts = docs.select("text").mapInArrow(_count_buckets(size, bits), "chunk int, counts binary")
     sums = parts.repartition("chunk").mapInArrow(_add_chunks, "chunk int, counts binary").collect()
@@ -70,7 +73,7 @@ def _signatures(size: int, percent: int, bits: int, rarity) -> Callable[[Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = rarity.value
         for batch in in_slices(batches):
-            counts, keys, prefixes = [], [], []
+            counts, keys, prefixes, prefix_keys = [], [], [], []
             for text in texts(batch, "text"):
                 found = np.unique(shingles(text, size))
                 n = len(found)
@@ -79,7 +82,8 @@ def _signatures(size: int, percent: int, bits: int, rarity) -> Callable[[Iterato
                 order = (classes[(found >> np.uint64(64 - bits)).astype(np.int64)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
                 first = n + percent * -n // 100 + 1 if n else 0  # n - ceil(n * percent / 100) + 1
                 prefixes.append(np.sort(np.partition(order, first - 1)[:first] if n else order).astype(np.int64))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array(counts, pa.int64()), "set_key": pa.array(keys, pa.binary()), "prefix": list_column(prefixes, pa.int64())})
+                prefix_keys.append(xxh3_64_intdigest(prefixes[-1].tobytes(), n) >> 1)
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array(counts, pa.int64()), "set_key": pa.array(keys, pa.binary()), "group": pa.array(prefix_keys, pa.int64()), "prefix": list_column(prefixes, pa.int64())})
 
     return run
 
@@ -110,6 +114,21 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * common >= percent * (F.size("s1") + F.size("s2"))).select("a", "b")
 
 
+def _shared_postings(signed: DataFrame) -> DataFrame:
+    """(token, group, n, pos) of the prefix shingles that more than one group has.
+
+    Most shingles are one document's own. A bitmap of the shared ones, at most ``2 ** _MAP_BITS`` bits, drops nearly
+    all others where they are read, before the exact join shuffles what remains.
+    """
+    postings = signed.select("group", "n", F.posexplode("prefix").alias("pos", "token"))
+    shared = postings.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    shared = cut_lineage(shared.select("token"))
+    word, bit = f"token & {(1 << _MAP_BITS - 6) - 1}", f"shiftleft(1L, cast(shiftright(token, {_MAP_BITS - 6}) & 63 as int))"
+    bitmap = cut_lineage(shared.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bit})").alias("bits")))
+    likely = postings.withColumn("word", F.expr(word)).join(F.broadcast(bitmap), "word").where(f"bits & {bit} <> 0")
+    return likely.select("token", "group", "n", "pos").distinct().join(shared, "token", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bucket_bits: int = 22) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text, other columns ignored).
 
@@ -124,48 +143,52 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bucket_b
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     rarity = spark.sparkContext.broadcast(_rarity(docs, words, bucket_bits))
-    signed = cut_lineage(docs.mapInArrow(_signatures(words, percent, bucket_bits, rarity), "doc_id long, n long, set_key binary, prefix array<long>"))
-
-    same = cut_lineage(signed.where("n > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id")))
-    firsts = signed.join(same.select(F.col("first_id").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
-    firsts = cut_lineage(firsts.dropDuplicates(["doc_id", "set_key"]).withColumn("prefix_key", F.xxhash64("n", "prefix")).drop("set_key"))
-    shared = firsts.groupBy("prefix_key").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("members")).where("members > 1").drop("members")
-    members = cut_lineage(firsts.join(shared, "prefix_key", "left").select("doc_id", "n", F.coalesce("group_id", "doc_id").alias("group_id"), "prefix"))
-
-    postings = members.where("doc_id = group_id").select("group_id", "n", F.posexplode("prefix").alias("pos", "token"))
-    common = postings.groupBy("token").agg(F.count("*").alias("groups"), F.min(F.struct("pos", "group_id", "n")).alias("lead"))
-    common = cut_lineage(common.where("groups > 1").drop("groups"))
-    postings = cut_lineage(postings.join(common, "token"))
-    members = members.select("doc_id", "group_id")
-
-    star = postings.where("group_id <> lead.group_id").where(_may_match(percent, "n", "pos", "lead.n", "lead.pos"))
-    star = star.select("group_id", F.col("lead.group_id").alias("b")).distinct().join(members, "group_id").select(F.col("doc_id").alias("a"), "b")
-    star = cut_lineage(star.union(members.where("doc_id <> group_id").select("doc_id", "group_id")))
-
-    grouped = postings.select("group_id").union(members.where("doc_id <> group_id").select("group_id")).distinct()
-    wanted = cut_lineage(members.join(grouped, "group_id", "left_semi").select("doc_id"))
-    sets = cut_lineage(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles array<long>"))
+    signed = docs.mapInArrow(_signatures(words, percent, bucket_bits, rarity), "doc_id long, n long, set_key binary, group long, prefix array<long>")
+    signed = cut_lineage(signed)
+
+    # One document for each shingle set; documents with the same prefix and size are a group.
+    usable = signed.where("n > 0 and doc_id is not null")
+    same = cut_lineage(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("group").alias("group")))
+    groups = same.groupBy("group").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
+
+    # Groups with a shared shingle whose size and position, taken as classes, let another group match.
+    postings = cut_lineage(_shared_postings(usable))
+    classes = cut_lineage(postings.groupBy("token", "n", "pos").agg(F.count("*").alias("groups")))
+    other = classes.select("token", F.col("n").alias("n2"), F.col("pos").alias("pos2"))
+    matched = classes.join(other, "token").where("groups > 1 or n <> n2 or pos <> pos2").where(_may_match(percent, "n", "pos", "n2", "pos2"))
+    postings = cut_lineage(postings.join(matched.select("token", "n", "pos").distinct(), ["token", "n", "pos"], "left_semi"))
+    wanted = groups.join(postings.select("group").distinct().withColumn("matched", F.lit(True)), "group", "left")
+    members = cut_lineage(same.select("doc_id", "group").join(wanted.where("matched or members > 1").select("group", "first_id"), "group"))
+    sets = cut_lineage(docs.join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles array<long>"))
+
+    # First each shingle's groups against one of them, and each group's members against the first.
+    lead = cut_lineage(postings.groupBy("token").agg(F.min(F.struct("pos", "group", "n")).alias("lead")))
+    star = postings.join(lead, "token").where("group <> lead.group").where(_may_match(percent, "n", "pos", "lead.n", "lead.pos"))
+    star = star.select("group", F.col("lead.group").alias("other")).distinct()
+    firsts = members.where("doc_id = first_id").select(F.col("group").alias("other"), F.col("doc_id").alias("b"))
+    star = star.join(firsts, "other").join(members, "group").select(F.col("doc_id").alias("a"), "b")
+    star = cut_lineage(star.union(members.where("doc_id <> first_id").select("doc_id", "first_id")))
     links = cut_lineage(_links(star, sets, percent))
 
-    # What is left can only join two components: look for pairs across them, by classes of equal size and position.
+    # What is left can only join two components: look for pairs across them.
     found = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = cut_lineage(members.join(wanted, "doc_id", "left_semi").join(found, "doc_id", "left").select("doc_id", "group_id", F.coalesce("component", "doc_id").alias("component")))
-    entries = postings.select("token", "n", "pos", "group_id").join(placed.select("group_id", "component").distinct(), "group_id")
+    placed = cut_lineage(members.join(found, "doc_id", "left").select("doc_id", "group", F.coalesce("component", "doc_id").alias("component")))
+    entries = postings.join(placed.select("group", "component").distinct(), "group")
     mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     entries = cut_lineage(entries.join(mixed, "token", "left_semi"))
     classes = cut_lineage(entries.select("token", "component", "n", "pos").distinct())
     one, two = (classes.select("token", *(F.col(c).alias(f"{c}{i}") for c in ("component", "n", "pos"))) for i in (1, 2))
-    across = cut_lineage(one.join(two, "token").where("component1 < component2").where(_may_match(percent, "n1", "pos1", "n2", "pos2")))
+    across = one.join(two, "token").where("component1 < component2").where(_may_match(percent, "n1", "pos1", "n2", "pos2"))
     for i in (1, 2):
-        side = entries.select("token", F.col("group_id").alias(f"group{i}"), *(F.col(c).alias(f"{c}{i}") for c in ("component", "n", "pos")))
+        side = entries.select("token", F.col("group").alias(f"group{i}"), *(F.col(c).alias(f"{c}{i}") for c in ("component", "n", "pos")))
         across = across.join(side, ["token", f"component{i}", f"n{i}", f"pos{i}"])
     across = cut_lineage(across.select("group1", "component1", "group2", "component2").distinct())
     for i, side in ((1, "a"), (2, "b")):
-        across = across.join(placed.select(F.col("doc_id").alias(side), F.col("group_id").alias(f"group{i}"), F.col("component").alias(f"component{i}")), [f"group{i}", f"component{i}"])
+        across = across.join(placed.select(F.col("doc_id").alias(side), F.col("group").alias(f"group{i}"), F.col("component").alias(f"component{i}")), [f"group{i}", f"component{i}"])
     links = links.union(_links(across.select("a", "b"), sets, percent))
 
-    found = same.join(connected_components(links), same.first_id == F.col("node"), "left")
-    found = found.select("set_key", F.coalesce("component", "first_id").alias("component_id"))
+    found = same.join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
+    found = found.select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     result = signed.select("doc_id", "n", "set_key").join(found, "set_key", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"))
