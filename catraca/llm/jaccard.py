@@ -23,50 +23,21 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from catraca.lineage import cut_lineage
 from catraca.llm.components import connected_components
-from catraca.llm.words import in_slices, list_column, shingles, texts
+from catraca.llm.words import bucket_counts, in_slices, list_column, shingles, texts
 
-#: Counters of one row of the partial count tables.
-_CHUNK = 1 << 16
 #: Bits of the map of shared shingles, which is broadcast: 2 ** 19 words.
 _MAP_BITS = 25
 
 
-def _count_buckets(size: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bits, np.int64)
-        for batch in batches:
-            found = [np.unique(shingles(x, size)) for x in texts(batch, "text")]
-            if found:
-                counts += np.bincount((np.concatenate(found) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
-        if counts.any():
-            parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, min(_CHUNK, 1 << bits))
-            yield pa.record_batch({"chunk": pa.array(range(len(parts)), pa.int32()), "counts": pa.array([x.tobytes() for x in parts])})
-
-    return run
-
-
-def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in in_slices(batches, 64):
-        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-            total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
-    if total:
-        yield pa.record_batch({"chunk": pa.array(list(total), pa.int32()), "counts": pa.array([x.tobytes() for x in total.values()])})
-
-
 def _rarity(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     """For each hash bucket a class from 0 to 31 that rises with the number of documents in it.
 
     All documents are counted; one task's share of a bucket ends at 255. The table has ``2 ** bits`` bytes at any
     corpus size.
     """
-    parts = docs.select("text").mapInArrow(_count_buckets(size, bits), "chunk int, counts binary")
-    sums = parts.repartition("chunk").mapInArrow(_add_chunks, "chunk int, counts binary").collect()
-    counts = np.zeros((max(1, (1 << bits) // _CHUNK), min(_CHUNK, 1 << bits)))
-    for row in sums:
-        counts[row.chunk] = np.frombuffer(row.counts, np.int64)
+    counts = bucket_counts(docs.select("text"), lambda text, _: np.unique(shingles(text, size)) >> np.uint64(64 - bits), 1 << bits, np.uint8)
     usual = max(1.0, 4 * counts.mean())
-    return np.minimum(2 * np.log2(np.maximum(counts.ravel() / usual, 1)), 31).astype(np.uint8)
+    return np.minimum(2 * np.log2(np.maximum(counts / usual, 1)), 31).astype(np.uint8)
 
 
 def _signatures(size: int, percent: int, bits: int, rarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catraca.lineage import scratch_path
-from catraca.llm import credentials, jaccard, token_shards, vectors
+from catraca.llm import contamination, credentials, fuzzy_lines, jaccard, languages, mixing, token_shards, toxicity, vectors
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +40,46 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.expr(places(f"filter(found, x -> x.kind in ({strong}))")), 256).alias("base_sha256"),
         F.expr(places("found")).alias("spans"),
     )
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language; a quarter of the documents, by checksum, is held out from learning."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    found = languages.predict_language(docs, languages.learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic; labels of a fifth of the documents, by checksum, are held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", F.col("toxic").cast("int").alias("label"))
+    found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document and benchmark item it holds, edited or not, with the alignment's score and place."""
+    return contamination.find_contamination(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+#: Share of all tokens that text of either quality should have in the training mix.
+MIX = {"good": 0.95, "poor": 0.05}
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled documents, good or poor."""
+    kind = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", kind.alias("label"))
+
+
+def mixing_rates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document should be taken so that good and poor text have their target shares."""
+    found = mixing.mixing_rates(spark.read.parquet(f"{folder}/documents.parquet"), quality_labels(spark, folder), MIX)
+    return found.select("doc_id", "tokens", *(F.col("posteriors")[i].alias(f"p_{d}") for i, d in enumerate(MIX)), "rate")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with one occurrence left of each group of equal or nearly equal lines."""
+    return fuzzy_lines.drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))
