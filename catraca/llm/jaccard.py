@@ -62,8 +62,9 @@ def _signatures(size: int, percent: int, bits: int, rarity) -> Callable[[Iterato
 def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            found = [np.unique(shingles(x, size)).view(np.int64) for x in texts(batch, "text")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": list_column(found, pa.int64())})
+            found = [np.unique(shingles(x, size)) for x in texts(batch, "text")]
+            odd = [np.packbits(np.bincount((x >> np.uint64(52)).astype(np.int64), minlength=4096) & 1).view(np.int64) for x in found]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array([len(x) for x in found], pa.int64()), "parity": list_column(odd, pa.int64()), "shingles": list_column([x.view(np.int64) for x in found], pa.int64())})
 
     return run
 
@@ -77,12 +78,18 @@ def _may_match(percent: int, n1: str, pos1: str, n2: str, pos2: str) -> Column:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s1"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("s2"))
-    both = pairs.join(one, "a").join(two, "b")
-    common = F.size(F.array_intersect("s1", "s2"))
-    return both.where((100 + percent) * common >= percent * (F.size("s1") + F.size("s2"))).select("a", "b")
+    """The pairs (a, b) whose shingle sets are similar enough.
+
+    ``parity`` has a bit for each bucket with an odd number of shingles. Two sets differ in at least as many shingles as
+    parities, which rules out most pairs before whole sets are shuffled.
+    """
+    side = lambda i, *columns: sets.select(F.col("doc_id").alias("ab"[i - 1]), *(F.col(c).alias(f"{c}{i}") for c in columns))
+    close = pairs.join(side(1, "n", "parity"), "a").join(side(2, "n", "parity"), "b")
+    differ = "aggregate(zip_with(parity1, parity2, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    close = cut_lineage(close.where(f"{100 + percent} * (n1 + n2 - {differ}) >= {2 * percent} * (n1 + n2)").select("a", "b"))
+    both = close.join(side(1, "shingles"), "a").join(side(2, "shingles"), "b")
+    common = F.size(F.array_intersect("shingles1", "shingles2"))
+    return both.where((100 + percent) * common >= percent * (F.size("shingles1") + F.size("shingles2"))).select("a", "b")
 
 
 def _shared_postings(signed: DataFrame) -> DataFrame:
@@ -130,7 +137,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bucket_b
     postings = cut_lineage(postings.join(matched.select("token", "n", "pos").distinct(), ["token", "n", "pos"], "left_semi"))
     wanted = groups.join(postings.select("group").distinct().withColumn("matched", F.lit(True)), "group", "left")
     members = cut_lineage(same.select("doc_id", "group").join(wanted.where("matched or members > 1").select("group", "first_id"), "group"))
-    sets = cut_lineage(docs.join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles array<long>"))
+    sets = cut_lineage(docs.join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, n long, parity array<long>, shingles array<long>"))
 
     # First each shingle's groups against one of them, and each group's members against the first.
     lead = cut_lineage(postings.groupBy("token").agg(F.min(F.struct("pos", "group", "n")).alias("lead")))
