@@ -18,7 +18,7 @@ from catraca.plans import facts as fact_plans
 from catraca.plans import loads, runs
 from catraca.streaming import landing as streams
 from catraca.schema import DATE, HOUR, TOTAL, VALUE
-from catraca.sources import archives, dialect, manifest, scan
+from catraca.sources import dialect, exports, manifest
 from catraca.sources.landing import LandingArea, lines
 
 
@@ -582,10 +582,10 @@ def stream_hourly_facts_watermarked(spark: SparkSession, folder: str) -> DataFra
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Data lines of every CSV file from the bytes it landed with, split by its own dialect."""
-    return scan.scan_csv_bytes(_area(spark, folder).files)
+    """Every data line of the plain CSV exports, split by each file's own dialect."""
+    return exports.scan_csv(spark.read.parquet(f"{folder}/raw_files.parquet"))
 
 
 def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Data lines of the CSV members of the ZIP archives, from the bytes each archive landed with."""
-    return archives.zip_csv_scan(_area(spark, folder).files)
+    """Every data line of the CSV exports inside ZIP archives; what can't be read is reported as a problem."""
+    return exports.scan_zipped_csv(spark.read.parquet(f"{folder}/raw_files.parquet"))

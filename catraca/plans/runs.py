@@ -37,6 +37,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "nullValue": "\x00",  # occurs in no label, so an empty one stays apart from a missing one
 }
 METRIC_NAMES = ["variavel_x", "coef_angular", "intercepto", "r2_teste", "mae_teste", "n_observacoes"]
 
@@ -46,9 +47,9 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as headed UTF-8 comma CSV, replacing whatever the folder held."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+def write_csv(df: DataFrame, folder: str, **options: str) -> None:
+    """Write a report, some hundred rows at most, as one headed UTF-8 comma CSV, replacing whatever the folder held."""
+    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS | options).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
@@ -92,9 +93,8 @@ def metric_rows(metrics: DataFrame) -> DataFrame:
 
 
 def metrics_sink(metrics: DataFrame, folder: str) -> DataFrame:
-    """Write the metric rows as CSV (replacing the folder) and return them."""
-    rows = metric_rows(metrics)
-    write_csv(rows, folder)
+    """Write the metric rows as CSV headed ``,0`` (replacing the folder) and return them."""
+    write_csv(metric_rows(metrics).toDF("", "0"), folder, emptyValue="")
     return read_csv(metrics.sparkSession, folder, "metric STRING, value STRING")
 
 
@@ -118,7 +118,7 @@ def monthly_analysis(area: LandingArea, out: str) -> DataFrame:
     write_csv(frequencies, os.path.join(out, "modal_frequencies"))
     write_table(demand.monthly_series(facts), os.path.join(out, "monthly_series"))
     latest = finance.latest_by_modal(fact_plans.ordered_monthly_facts(area))
-    write_csv(finance.financial_summary(latest, area.monthly_lines()), os.path.join(out, "financial_summary"))
+    write_csv(finance.financial_summary(latest, area.monthly_lines()).orderBy(MODAL), os.path.join(out, "financial_summary"))
     metrics_sink(regression.regress(facts, VALUE, VALUE), os.path.join(out, "value_regression_metrics"))
     described = stats.describe_volume(facts).first()
     log.info("monthly volume: %s", described.asDict())

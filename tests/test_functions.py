@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from catraca.functions import br_number, br_number_is_bad, clean_label, dayfirst_timestamp, hour_band, month_number
 from catraca.operators.taps import fold_text
 from catraca.schema import DAILY_ALIASES, MONTHLY_ALIASES
-from catraca.sources.dialect import bind_roles, normalise_name, profile_head
+from catraca.sources.dialect import bind_headers, profile_head
 
 
 def _one_column(spark, values, expr):
@@ -97,15 +97,13 @@ def test_profile_head_encoding_and_delimiter():
     assert p["delimiter"] == "," and p["header"] == [" Ano ", " Mês ", "x"]
 
 
-def test_bind_roles():
-    assert normalise_name(" Data da Transação ") == "data_da_transacao"
-    got = bind_roles(["Data", "Hora", "Operadora", "QTD", "data"], DAILY_ALIASES)
-    assert {b["role"]: b["header"] for b in got} == {"date": "data", "hour": "Hora", "modal": "Operadora", "quantity": "QTD"}
-    got = bind_roles(["ANO", "MÊS", "Modal-Operadora", "total_qtd_transacoes", "VL-TRANSACAO", "vl.linha"], MONTHLY_ALIASES)
-    assert {b["role"]: b["header"] for b in got} == {
-        "modal": "Modal-Operadora",
-        "quantity": "total_qtd_transacoes",
-        "year": "ANO",
-        "month": "MÊS",
-        "value": "VL-TRANSACAO",
-    }
+def test_header_binding(spark):
+    files = [
+        ("d", "daily", ["Data", "Hora", "Operadora", "QTD", "data"]),
+        ("m", "monthly", ["ANO", "MÊS", "Modal-Operadora", "total_qtd_transacoes", "VL-TRANSACAO", "vl.linha"]),
+        ("none", "daily", ["x"]),
+    ]
+    got = {(r.path, r.role): r.header for r in bind_headers(spark.createDataFrame(files, "path string, kind string, header array<string>")).collect()}
+    assert got["d", "date"] == "data" and got["d", "modal"] == "Operadora" and got["d", "quantity"] == "QTD"
+    assert got["m", "month"] == "MÊS" and got["m", "quantity"] == "total_qtd_transacoes" and got["m", "value"] == "VL-TRANSACAO"
+    assert not [k for k in got if k[0] == "none"]
