@@ -15,6 +15,7 @@ from catraca.lineage import cut_lineage
 from catraca.functions import ustrip, clean_label, dayfirst_timestamp, hour_band, month_number, month_start
 from catraca.operators import daily, demand, finance, monthly, operations, quality, regression, stats, taps
 from catraca.plans import facts as fact_plans
+from catraca.plans import exports as export_plans
 from catraca.plans import loads, runs
 from catraca.streaming import landing as streams
 from catraca.schema import DATE, HOUR, TOTAL, VALUE
@@ -74,13 +75,13 @@ def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly facts from every daily tap file of the landing area."""
-    return fact_plans.load_daily_facts(_area(spark, folder))
+    """Hourly facts from every daily tap file of the landing area, written as a table."""
+    return runs.write_table(fact_plans.load_daily_facts(_area(spark, folder)), runs.work_folder(spark, "hourly_facts"))
 
 
 def load_daily_facts_merged(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly facts with per-file totals of one key summed across files."""
-    return fact_plans.load_daily_facts_merged(_area(spark, folder))
+    """Hourly facts with per-file totals of one key summed across files, written as a table."""
+    return runs.write_table(fact_plans.load_daily_facts_merged(_area(spark, folder)), runs.work_folder(spark, "hourly_facts_merged"))
 
 
 def derive_date_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +133,8 @@ def clean_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_monthly_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly facts from every kept monthly summary file."""
-    return fact_plans.load_monthly_facts(_area(spark, folder))
+    """Monthly facts from every kept monthly summary file, written as a table."""
+    return runs.write_table(fact_plans.load_monthly_facts(_area(spark, folder)), runs.work_folder(spark, "monthly_facts"))
 
 
 def prepare_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +160,10 @@ def volume_by_hour_modal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The 15 busiest (hour, mode) pairs."""
-    return demand.peak_hours(_hourly(spark, folder))
+    """The 15 busiest (hour, mode) pairs, written as a CSV report and read back."""
+    out = runs.work_folder(spark, "peak_hours")
+    runs.write_csv(demand.peak_hours(_hourly(spark, folder)), out)
+    return runs.read_csv(spark, out, runs.PEAK_HOURS)
 
 
 def top_modals(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +244,9 @@ def financial_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Latest volume and money per mode, when the files carry line value and subsidy."""
     area = _area(spark, folder)
     latest = finance.latest_by_modal(fact_plans.ordered_monthly_facts(area))
-    return finance.financial_summary(latest, area.monthly_lines())
+    summary = cut_lineage(finance.financial_summary(latest, area.monthly_lines()))
+    runs.write_csv(summary.orderBy("modal"), runs.work_folder(spark, "financial_summary"))
+    return summary
 
 
 def subsidy_share_by_modal(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,14 +305,21 @@ def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return regression.holdout_metrics(split, HOUR, HOUR)
 
 
+def _with_metrics_report(spark: SparkSession, metrics: DataFrame) -> DataFrame:
+    """One row of metrics, also written as a CSV report."""
+    metrics = cut_lineage(metrics)
+    runs.metrics_sink(metrics, runs.work_folder(spark, "regression_metrics"))
+    return metrics
+
+
 def regress_volume_on_value(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly volume regressed on transaction value with a 25% holdout."""
-    return regression.regress(_monthly(spark, folder), VALUE, VALUE)
+    return _with_metrics_report(spark, regression.regress(_monthly(spark, folder), VALUE, VALUE))
 
 
 def regress_volume_on_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly fact volume regressed on hour of day with a 25% holdout."""
-    return regression.regress(_hourly(spark, folder), HOUR, HOUR)
+    return _with_metrics_report(spark, regression.regress(_hourly(spark, folder), HOUR, HOUR))
 
 
 def fitted_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,19 +441,23 @@ def head_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_tap_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily lines that cannot become facts, with the first failing reason."""
-    return quality.quarantine_tap_rows(_area(spark, folder).daily_records())
+    """Daily lines that cannot become facts, with the first failing reason, written to a table of their own."""
+    return runs.write_table(quality.quarantine_tap_rows(_area(spark, folder).daily_records()), runs.work_folder(spark, "quarantine"))
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly and daily files with missing roles or unreadable numbers, and what the load does."""
     area = _area(spark, folder)
-    return quality.validate_files(area.files, area.taps, area.monthly)
+    problems = cut_lineage(quality.validate_files(area.files, area.taps, area.monthly))
+    quality.skip_daily_files(problems, runs.work_folder(spark, "skipped_files"))
+    return problems
 
 
 def reconcile_monthly_with_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly summary volume against summed daily taps per month and mode."""
-    return finance.reconcile_monthly_with_daily(_monthly(spark, folder), _hourly(spark, folder))
+    """Monthly summary volume against summed daily taps per month and mode, each re-delivered file counted once."""
+    area = _area(spark, folder)
+    rollup = daily.one_copy_per_delivery(cut_lineage(fact_plans.daily_rollup(area)), area.files)
+    return finance.reconcile_monthly_with_daily(_monthly(spark, folder), daily.merged_facts(rollup))
 
 
 # ---- file dialects --------------------------------------------------------------------------
@@ -589,3 +605,15 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of the CSV exports inside ZIP archives; what can't be read is reported as a problem."""
     return exports.scan_zipped_csv(spark.read.parquet(f"{folder}/raw_files.parquet"))
+
+
+def daily_facts_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly facts from a folder's raw daily exports, plain or zipped, written as a table."""
+    facts = export_plans.daily_facts(spark.read.parquet(f"{folder}/raw_files.parquet"), runs.work_folder(spark, "skipped_exports"))
+    return runs.write_table(facts, runs.work_folder(spark, "hourly_facts"))
+
+
+def monthly_facts_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly facts from a folder's raw monthly exports, plain or zipped, written as a table."""
+    facts = export_plans.monthly_facts(spark.read.parquet(f"{folder}/raw_files.parquet"))
+    return runs.write_table(facts, runs.work_folder(spark, "monthly_facts"))

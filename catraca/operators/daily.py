@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catraca.lineage import cut_lineage
 from catraca.functions import br_number, br_number_is_bad, dayfirst_timestamp, hour_band, raw_label, ustrip
 from catraca.schema import BLANK_MODAL, DATE, HOUR, HOURLY_COLUMNS, MODAL, NO_MODAL, TOTAL
 
@@ -79,18 +80,24 @@ def resolved_modal(f_op: Column, blank: str = BLANK_MODAL, absent: str = NO_MODA
     return F.coalesce(F.col("op"), F.when(f_op, F.lit(blank)).otherwise(F.lit(absent)))
 
 
-def file_roles(fields: DataFrame) -> DataFrame:
-    """One row per file: which raw fields carry any value, and whether any quantity is unreadable."""
-    return fields.groupBy("source_path").agg(
-        *[F.bool_or(f).alias(f) for f in ROLE_FLAGS], F.bool_or("bad").alias("file_bad")
+def file_roles(records: DataFrame) -> DataFrame:
+    """One row per file: which raw fields carry any value, and whether any quantity is unreadable.
+
+    Copies of a line change neither, so tap rows are reduced where they are read.
+    """
+    return records.groupBy("source_path").agg(
+        *[F.bool_or(F.col(f.removeprefix("has_")).isNotNull()).alias("f_" + f) for f in ROLE_FLAGS],
+        F.bool_or(br_number_is_bad("qtd")).alias("file_bad"),
     )
 
 
 def lines_with_roles(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per-line readings joined to their file's roles (a one-row-per-file table)."""
-    fields = line_fields(records, keep)
-    roles = file_roles(fields).select("source_path", *[F.col(f).alias("f_" + f) for f in ROLE_FLAGS], "file_bad")
-    return fields.join(roles, "source_path")
+    """Per-line readings joined to their file's roles.
+
+    The roles are written first: Spark then knows the size of that one-row-per-file table and broadcasts
+    it, so the lines of a large file aren't gathered in one task.
+    """
+    return line_fields(records, keep).join(cut_lineage(file_roles(records)), "source_path")
 
 
 def derive_date_hour(records: DataFrame) -> DataFrame:
@@ -144,7 +151,11 @@ def hourly_rollup(records: DataFrame) -> DataFrame:
     Files with any unreadable quantity are left out whole; lines without date or hour are left
     out; negative sums stay. One row per (file, date, hour, modal).
     """
-    fields = line_fields(records)
+    return rollup_of_fields(line_fields(records))
+
+
+def rollup_of_fields(fields: DataFrame) -> DataFrame:
+    """:func:`hourly_rollup` of lines that :func:`line_fields` has read."""
     groups = fields.groupBy("source_path", *CANDIDATES).agg(
         F.sum("quantity").alias("quantity"),
         F.bool_or("bad").alias("bad"),
@@ -218,6 +229,18 @@ def clean_facts(rollup: DataFrame) -> DataFrame:
     return non_negative_volume(df).select(*HOURLY_COLUMNS)
 
 
+def one_copy_per_delivery(rollup: DataFrame, files: DataFrame) -> DataFrame:
+    """Per-file roll-ups without re-delivered copies: of the files of a region that share a name, the one modified last.
+
+    Files that gave no roll-up, such as unreadable ones, don't stand in for a good copy.
+    """
+    region, name = F.get(F.split("source_path", "/"), F.lit(1)), F.lower("file_name")
+    named = files.select("source_path", region.alias("region"), name.alias("name"), "modified_at")
+    copies = named.join(rollup.select("source_path").distinct(), "source_path", "left_semi")
+    kept = copies.groupBy("region", "name").agg(F.max(F.struct("modified_at", "source_path")).alias("last"))
+    return rollup.join(kept.select("last.source_path"), "source_path", "left_semi")
+
+
 def merged_facts(rollup: DataFrame) -> DataFrame:
     """Hourly facts with per-file totals of one key summed across files and spellings, not collapsed."""
     df = lower_modal(coerce_types(rollup))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from catraca.functions import br_number, br_number_text, dayfirst_timestamp
+from catraca.lineage import cut_lineage
 from catraca.schema import DAILY_NAME_MARK, DATE, HOUR
 from catraca.sources.landing import is_daily_file
 
@@ -220,7 +221,8 @@ def watermarked_hourly_totals(lines: DataFrame, delay_hours: int = 48) -> DataFr
         before_bucket, "bucket"
     )
     latest = F.greatest("before_bucket", "before_instant")
-    marks = marks.select("loaded_at", F.timestamp_add("HOUR", F.lit(-delay_hours), latest).alias("watermark"))
+    # Written, so that Spark knows how small this one-row-per-instant table is and broadcasts it.
+    marks = cut_lineage(marks.select("loaded_at", F.timestamp_add("HOUR", F.lit(-delay_hours), latest).alias("watermark")))
     late = F.coalesce(F.col("event") < F.col("watermark"), F.lit(False))
     scored = rows.join(marks, "loaded_at").withColumn("late", late)
     return scored.groupBy(DATE, HOUR, "modal").agg(

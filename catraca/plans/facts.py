@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from catraca.operators import daily, monthly
+from catraca.operators import daily, monthly, taps
 from catraca.sources.landing import LandingArea
 
 
@@ -13,12 +13,17 @@ def daily_rollup(area: LandingArea) -> DataFrame:
     return daily.hourly_rollup(area.daily_records())
 
 
-def load_daily_facts(area: LandingArea) -> DataFrame:
+def load_daily_facts(area: LandingArea, max_rows_per_file: int | None = None) -> DataFrame:
     """Hourly facts (date, hour, modal, total) from all daily tap files.
 
-    Equal per-file totals of one key, from two files or two spellings, collapse to one row.
+    Equal per-file totals of one key, from two files or two spellings, collapse to one row. With
+    ``max_rows_per_file``, only that many lines of each file count, the first ones, for a quick look.
     """
-    return daily.clean_facts(daily_rollup(area))
+    records = area.daily_records()
+    if max_rows_per_file is not None:
+        first = taps.head_per_file(records.select("source_path", "line_no").distinct(), max_rows_per_file)
+        records = records.join(first, ["source_path", "line_no"], "left_semi")
+    return daily.clean_facts(daily.hourly_rollup(records))
 
 
 def load_daily_facts_merged(area: LandingArea) -> DataFrame:

@@ -39,6 +39,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "nullValue": "\x00",  # occurs in no label, so an empty one stays apart from a missing one
 }
+PEAK_HOURS = f"rank INT, {HOUR} INT, {MODAL} STRING, {TOTAL} DOUBLE"
 METRIC_NAMES = ["variavel_x", "coef_angular", "intercepto", "r2_teste", "mae_teste", "n_observacoes"]
 
 
@@ -140,7 +141,7 @@ def daily_analysis(area: LandingArea, out: str) -> DataFrame:
     write_csv(peaks, os.path.join(out, "peak_hours"))
     write_table(demand.top_modal_hourly_profile(facts), os.path.join(out, "top_modal_hourly_profile"))
     metrics_sink(regression.regress(facts, HOUR, HOUR), os.path.join(out, "hour_regression_metrics"))
-    return read_csv(spark, os.path.join(out, "peak_hours"), f"rank INT, {HOUR} INT, {MODAL} STRING, {TOTAL} DOUBLE")
+    return read_csv(spark, os.path.join(out, "peak_hours"), PEAK_HOURS)
 
 
 def full_run(area: LandingArea, out: str) -> DataFrame:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from catraca import schema
+from catraca.operators import daily, regression
+from catraca.operators.monthly import MonthlyLoadError
 from catraca.plans import facts as fact_plans
 from catraca.plans import loads
 from catraca.sources.landing import LandingArea
@@ -22,9 +27,79 @@ def test_incremental_load_loads_each_file_once(spark, data_dir, scratch_dir):
         r.source_path for r in daily.collect()
     }
     assert loads.incremental_load(area, scratch_dir).count() == 0
-    loaded = spark.read.parquet(os.path.join(scratch_dir, "hourly_facts"))
     expected = [tuple(r) for r in fact_plans.load_daily_facts(area).collect()]
-    assert same([tuple(r) for r in loaded.collect()], expected)
+    assert same([tuple(r) for r in loads.committed(spark, scratch_dir, "hourly_facts").collect()], expected)
+
+
+def made_up_area(spark, taps, monthly=(), log=()):
+    """A landing area of made-up lines: taps (path, line, timestamp, qtd), monthly (path, year, month, mode, quantity), log (path, attempt, status)."""
+    area = LandingArea(spark, "")
+    paths = {x[0] for x in taps} | {x[0] for x in monthly}
+    when = datetime(2025, 6, 1)
+    area.__dict__["taps"] = spark.createDataFrame([(p, n, None, None, t, "metro", None, q, None, when) for p, n, t, q in taps], schema.TAP_RECORDS)
+    area.__dict__["monthly"] = spark.createDataFrame([(p, 1, y, m, o, q, None, None, None) for p, y, m, o, q in monthly], schema.MONTHLY_RECORDS)
+    area.__dict__["files"] = spark.createDataFrame([(p, p.split("/")[-1], 9, when, b"") for p in sorted(paths)], schema.LANDING_FILES)
+    area.__dict__["log"] = spark.createDataFrame([(p, a, when, when, s, 1, None) for p, a, s in log], schema.INGEST_LOG)
+    return area
+
+
+DAY_ONE = "publico/r0/transacao_be_publico_2025_05_01.csv"
+DAY_TWO = "publico/r0/transacao_be_publico_2025_05_02.csv"
+UNDATED = "publico/r0/transacao_be_publico_resto.csv"
+SUMMARY = "consolidado/r0/transacoesconsolidadobe_2025_05_r0.csv"
+
+
+def test_incremental_load_continues_attempts_and_ignores_unfinished_loads(spark, scratch_dir, monkeypatch):
+    area = made_up_area(spark, [(DAY_ONE, 1, "01/05/2025 07:10:00", "2")], [(SUMMARY, "2025", "maio", "metro", "5")], [(DAY_ONE, 3, "failed")])
+    # A stop after the facts are written and before the load is recorded.
+    with monkeypatch.context() as stop:
+        stop.setattr(loads, "pending_files", lambda *_: area.daily_paths().select("source_path", F.lit("daily").alias("kind"), F.lit(1).alias("rows")))
+        stop.setattr(loads.F, "current_timestamp", lambda: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.incremental_load(area, scratch_dir)
+    assert loads.committed(spark, scratch_dir, "hourly_facts") is None
+    assert loads.incremental_load(area, scratch_dir).count() == 2
+    assert [r.total_validacoes for r in loads.committed(spark, scratch_dir, "hourly_facts").collect()] == [2.0]
+    log = {r.source_path: r.attempt for r in loads.committed(spark, scratch_dir, "load_log").collect()}
+    assert log == {DAY_ONE: 4, SUMMARY: 1}
+
+
+def test_incremental_load_writes_nothing_beside_an_unreadable_summary(spark, scratch_dir):
+    area = made_up_area(spark, [(DAY_ONE, 1, "01/05/2025 07:10:00", "2")], [(SUMMARY, "2025", "maio", "metro", "many")])
+    with pytest.raises(MonthlyLoadError):
+        loads.incremental_load(area, scratch_dir)
+    assert not os.path.exists(os.path.join(scratch_dir, "hourly_facts"))
+
+
+def test_backfill_keeps_undated_files_and_rows_landed_between_restarts(spark, scratch_dir):
+    taps = [(DAY_ONE, 1, "01/05/2025 07:10:00", "2"), (UNDATED, 1, "01/05/2025 07:20:00", "3")]
+    total = lambda lines: [r.total_validacoes for r in loads.backfill_days(made_up_area(spark, lines), scratch_dir).collect()]
+    assert total(taps) == [5.0]
+    assert total([*taps, (DAY_ONE, 2, "01/05/2025 07:30:00", "4")]) == [9.0]
+    # The same file turns out to hold an unreadable quantity.
+    assert total([*taps, (DAY_ONE, 2, "01/05/2025 07:30:00", "4"), (DAY_ONE, 3, "01/05/2025 07:30:00", "many")]) == [3.0]
+
+
+def test_daily_load_with_a_row_limit_reads_the_first_lines(spark):
+    taps = [(p, n, "01/05/2025 07:10:00", str(n * k)) for p, k in ((DAY_ONE, 1), (DAY_TWO, 10)) for n in (1, 2, 3)]
+    facts = fact_plans.load_daily_facts(made_up_area(spark, taps), max_rows_per_file=2)
+    assert sorted(r.total_validacoes for r in facts.collect()) == [3.0, 30.0]
+
+
+def test_redelivered_files_count_once(spark):
+    again = DAY_ONE.replace("r0/", "r0/reenvio/")
+    elsewhere = DAY_ONE.replace("r0/", "r1/")
+    area = made_up_area(spark, [(p, 1, "01/05/2025 07:10:00", q) for p, q in ((DAY_ONE, "2"), (again, "3"), (elsewhere, "4"))])
+    later = F.when(F.col("source_path") == again, F.timestamp_add("DAY", F.lit(1), "modified_at")).otherwise(F.col("modified_at"))
+    kept = daily.one_copy_per_delivery(fact_plans.daily_rollup(area), area.files.withColumn("modified_at", later))
+    assert {r.source_path: r.total_validacoes for r in kept.collect()} == {again: 3.0, elsewhere: 4.0}
+
+
+@pytest.mark.parametrize("hours", [[], [7]])
+def test_a_split_of_fewer_than_two_rows_fails(spark, hours):
+    rows = spark.createDataFrame([(h, 1.0) for h in hours], "hora_dia int, total_validacoes double")
+    with pytest.raises(Exception, match="at least two rows"):
+        regression.holdout_split(rows, "hora_dia").count()
 
 
 def test_backfill_rerun_gives_the_same_table(spark, data_dir, scratch_dir):
