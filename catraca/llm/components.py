@@ -18,6 +18,14 @@ def _hook(edges: DataFrame) -> DataFrame:
     return edges.join(low, "u")
 
 
+def _unsettled(pairs: DataFrame) -> bool:
+    """Whether some node has two smaller neighbours, or one that has a smaller neighbour itself."""
+    ends = pairs.select("u", F.lit(1).alias("lower")).union(pairs.select("v", F.lit(0)).distinct())
+    # A settled node is the larger end of one edge and no other, or only ever the smaller end.
+    nodes = ends.groupBy("u").agg(F.sum("lower").alias("lower"), F.count("*").alias("all"))
+    return not nodes.where("lower > 1 or (lower = 1 and all > 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node that is not the smallest of its component.
 
@@ -27,16 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     pairs = cut_lineage(pairs.where("a is not null and b is not null and u > v").distinct())
-    seen = None
-    while True:
+    while _unsettled(pairs):
         both = pairs.union(pairs.select("v", "u"))
         large = _hook(both).where("v > u and v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         large = cut_lineage(large.distinct())
         hooked = _hook(large)
         small = hooked.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        small = small.union(hooked.select("u", F.col("low").alias("v"))).distinct()
-        pairs = cut_lineage(small)
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        seen = state
+        pairs = cut_lineage(small.union(hooked.select("u", F.col("low").alias("v"))).distinct())
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catraca.llm import contamination, credentials, fuzzy_lines, jaccard, languages, mixing, token_shards, toxicity, urls, vectors
+from catraca.llm.components import connected_components
 
 WORDS = [a + b for a in "ka lo mi nu pe ra so ti vu".split() for b in "ba de fi go hu len mor".split()]
 #: Made-up rows that no operator may fail on: nulls, empty and blank text, repeats, and a very long text.
@@ -56,6 +57,15 @@ def lowest(nodes: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
     return low
 
 
+def test_components_of_chains_stars_and_odd_edges(spark):
+    links = [(i, i + 1) for i in range(100, 117)] + [(7, i) for i in range(8, 20)] + [(30, 19), (19, 30), (5, 5), (40, 41)]
+    edges = spark.createDataFrame([*links, (None, 1), (2, None)], "a long, b long")
+    want = lowest(sorted({x for link in links for x in link}), links)
+    got = connected_components(edges).collect()
+    assert sorted(map(tuple, got)) == sorted((x, low) for x, low in want.items() if x != low)
+    assert connected_components(edges.limit(0)).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, nothing):
     sets = {}
     for i, t in texts:
