@@ -226,3 +226,30 @@ def test_repeated_lines_leave_one(spark, docs, nothing):
     assert (got[3].n_lines, got[3].n_removed) == (3, 2)
     assert fuzzy_lines.drop_repeated_lines(docs).count() == docs.count()
     assert fuzzy_lines.drop_repeated_lines(nothing).count() == 0
+
+
+def edits(one: str, two: str) -> int:
+    row = list(range(len(two) + 1))
+    for i, x in enumerate(one, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(two, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_edited_lines_are_found_at_any_length(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices(WORDS, k=rng.choice((1, 1, 2)))) if rng.random() < 0.7 else rng.choice(("a", "of", "the", "in"))
+    rows, alike = [], []
+    for n in (5, 8, 10, 15, 20, 30) * 25:
+        line = [word() for _ in range(n)]
+        copy = list(line)
+        for _ in range(max(1, n // 8)):
+            copy[rng.randrange(n)] = word()
+        one, two = " ".join(line), " ".join(copy)
+        if one != two and edits(one, two) <= 0.2 * max(len(one), len(two)):
+            alike.append(len(rows) + 1)
+        rows += [(len(rows), one), (len(rows) + 1, two)]
+    got = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 1").collect()}
+    assert len(alike) > 100 and got <= {*alike, *(i for i, (_, t) in enumerate(rows) if i % 2 and t == rows[i - 1][1])}
+    assert len(got & set(alike)) >= 0.98 * len(alike)
