@@ -93,18 +93,21 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_postings(signed: DataFrame) -> DataFrame:
-    """(token, group, n, pos) of the prefix shingles that more than one group has.
+    """(token, group, n, pos, several) of the prefix shingles that more than one distinct set has, in one group or in many.
+
+    ``several`` says whether the group itself has more than one set.
 
     Most shingles are one document's own. A bitmap of the shared ones, at most ``2 ** _MAP_BITS`` bits, drops nearly
     all others where they are read, before the exact join shuffles what remains.
     """
-    postings = signed.select("group", "n", F.posexplode("prefix").alias("pos", "token"))
-    shared = postings.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    postings = signed.select("group", "n", F.xxhash64("set_key").alias("set"), F.posexplode("prefix").alias("pos", "token"))
+    shared = postings.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
     shared = cut_lineage(shared.select("token"))
     word, bit = f"token & {(1 << _MAP_BITS - 6) - 1}", f"shiftleft(1L, cast(shiftright(token, {_MAP_BITS - 6}) & 63 as int))"
     bitmap = cut_lineage(shared.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bit})").alias("bits")))
     likely = postings.withColumn("word", F.expr(word)).join(F.broadcast(bitmap), "word").where(f"bits & {bit} <> 0")
-    return likely.select("token", "group", "n", "pos").distinct().join(shared, "token", "left_semi")
+    likely = likely.groupBy("token", "group", "n", "pos").agg((F.min("set") < F.max("set")).alias("several"))
+    return likely.join(shared, "token", "left_semi")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bucket_bits: int = 22) -> DataFrame:
@@ -129,11 +132,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bucket_b
     same = cut_lineage(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("group").alias("group")))
     groups = same.groupBy("group").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
 
-    # Groups with a shared shingle whose size and position, taken as classes, let another group match.
+    # Groups with a shared shingle whose size and position, taken as classes, let another group or another of their own sets match.
     postings = cut_lineage(_shared_postings(usable))
-    classes = cut_lineage(postings.groupBy("token", "n", "pos").agg(F.count("*").alias("groups")))
+    classes = cut_lineage(postings.groupBy("token", "n", "pos").agg((F.max("several") | (F.count("*") > 1)).alias("several")))
     other = classes.select("token", F.col("n").alias("n2"), F.col("pos").alias("pos2"))
-    matched = classes.join(other, "token").where("groups > 1 or n <> n2 or pos <> pos2").where(_may_match(percent, "n", "pos", "n2", "pos2"))
+    matched = classes.join(other, "token").where("several or n <> n2 or pos <> pos2").where(_may_match(percent, "n", "pos", "n2", "pos2"))
     postings = cut_lineage(postings.join(matched.select("token", "n", "pos").distinct(), ["token", "n", "pos"], "left_semi"))
     wanted = groups.join(postings.select("group").distinct().withColumn("matched", F.lit(True)), "group", "left")
     members = cut_lineage(same.select("doc_id", "group").join(wanted.where("matched or members > 1").select("group", "first_id"), "group"))

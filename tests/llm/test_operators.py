@@ -80,6 +80,22 @@ def test_near_duplicates_equal_brute_force(docs, texts, nothing):
     assert jaccard.near_duplicates(nothing, bucket_bits=16).count() == 0
 
 
+def test_near_duplicates_link_past_the_first_of_a_group(spark):
+    # The first text of a family is like neither of the others, which are alike; often all three have one prefix and size.
+    # Few buckets make all shingles equally frequent, as rare ones are in a large corpus.
+    rng = random.Random(9)
+    texts = []
+    for family in range(60):
+        base = [f"{x}{family}" for x in prose(rng, 40)]
+        change = lambda words, places: [f"{x}{rng.random()}" if i in places else x for i, x in enumerate(words)]
+        first, second = change(base, (0, 39)), change(base, (13, 26))
+        texts += [" ".join(x) for x in (first, second, change(second, (39,)))]
+    sets = [{tuple(t.split()[k : k + 2]) for k in range(39)} for t in texts]
+    low = lowest(list(range(len(texts))), [(a, b) for f in range(0, len(texts), 3) for a, b in combinations(range(f, f + 3), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])])
+    got = jaccard.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2, percent=85, bucket_bits=8).collect()
+    assert {r.doc_id: r.component_id for r in got} == low
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(60, 8))
