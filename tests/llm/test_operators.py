@@ -236,9 +236,9 @@ def test_mixing_meets_its_targets(spark, docs, nothing):
 def test_repeated_lines_leave_one(spark, docs, nothing):
     line = "the quick brown foxes were jumping over seventeen lazy sleeping dogs beside the river bank this morning"
     near = line.replace("river bank", "river banks")
-    rows = [(1, f"{line}\nfirst"), (2, f"second\n{line.upper()}!"), (3, f"{near}\n{near}\nthird"), (4, "a b\na b")]
+    rows = [(1, f"{line}\nfirst"), (2, f"second\n{line.upper()}!"), (3, f"{near}\n{near}\nthird"), (4, "a b\na b"), (5, "A b.\r\n\r\n\r\na c"), (6, "2019\n2020\n\n"), (7, "2020\n\u6587\u5b57\u5217"), (8, "\u6587\u5b57\u5217\n")]
     got = {r.doc_id: r for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [got[i].text for i in (1, 2, 3, 4)] == [f"{line}\nfirst", "second", "third", "a b\na b"]
+    assert [got[i].text for i in range(1, 9)] == [f"{line}\nfirst", "second", "third", "a b", "\r\n\r\na c", "2019\n2020\n\n", "\u6587\u5b57\u5217", ""]
     assert (got[3].n_lines, got[3].n_removed) == (3, 2)
     assert fuzzy_lines.drop_repeated_lines(docs).count() == docs.count()
     assert fuzzy_lines.drop_repeated_lines(nothing).count() == 0
