@@ -31,11 +31,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as its mixing rate says; a fraction counts as a chance, drawn from a hash of doc_id."""
-    rates = mixing.mixing_rates(docs, quality_labels(spark, folder), MIX).select("doc_id", "rate").dropDuplicates(["doc_id"])
-    chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    times = rates.select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("times")).where("times > 0")
-    repeated = docs.join(times, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
+    """Each document as often as its mixing rate says; a fraction counts as a chance, drawn from a hash of doc_id.
+
+    Documents that share a doc_id, and those without one, have their mean rate and one chance in common.
+    """
+    rates = mixing.mixing_rates(docs, quality_labels(spark, folder), MIX).groupBy(F.col("doc_id").alias("of")).agg(F.avg("rate").alias("rate"))
+    chance = F.pmod(F.xxhash64(F.lit("mix"), "of"), F.lit(1 << 30)) / (1 << 30)
+    times = rates.select("of", F.floor(F.col("rate") + chance).cast("int").alias("times")).where("times > 0")
+    repeated = docs.join(times, F.col("doc_id").eqNullSafe(F.col("of"))).withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
     return repeated.select(docs.columns)
 
 
