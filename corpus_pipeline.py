@@ -19,9 +19,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: five-word shingles, Jaccard similarity of 0.8 or more."""
-    copies = jaccard.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: five-word shingles, Jaccard similarity of 0.8 or more.
+
+    The lowest doc_id stays. Rows are judged one by one, so a doc_id that several rows have loses only those that are copies.
+    """
+    rows = cut_lineage(docs.dropDuplicates(["doc_id", "text"]).withColumn("row", F.monotonically_increasing_id()))
+    found = jaccard.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = rows.select("row", "doc_id").join(found, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

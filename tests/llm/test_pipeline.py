@@ -11,3 +11,10 @@ def test_mixing_keeps_documents_without_an_id(spark, scratch_dir):
     # Without labels every rate is 1.
     got = corpus_pipeline.mixed(spark, docs, scratch_dir).collect()
     assert sorted(r.text for r in got) == ["five six", "one two", "three four"]
+
+
+def test_near_copies_are_removed_by_row(spark, scratch_dir):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, one), (2, two), (2, two), (3, f"{one} end"), (3, three), (4, None)]
+    got = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch_dir).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, one), (2, two), (3, three), (4, None)]
