@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catraca.lineage import scratch_path
-from catraca.llm import contamination, credentials, fuzzy_lines, jaccard, languages, mixing, token_shards, toxicity, vectors
+from catraca.llm import contamination, credentials, exact_copies, fill_in_middle, filter_audit, fuzzy_lines, jaccard, languages, mixing, token_shards, toxicity, vectors
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +83,21 @@ def mixing_rates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with one occurrence left of each group of equal or nearly equal lines."""
     return fuzzy_lines.drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's cuts and form in fill-in-the-middle order, with digests of the new text and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(spark.read.parquet(f"{folder}/documents.parquet"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the one that stays of its exact copies, white space aside, and how many they are."""
+    found = exact_copies.exact_copies(spark, f"{folder}/documents.parquet", scratch_path(spark))
+    return found.withColumnRenamed("digest", "text_sha256")
+
+
+def filter_audit_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each language, for every order of the filters."""
+    return filter_audit.audit_filters(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
