@@ -75,8 +75,10 @@ def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly facts from every daily tap file of the landing area, written as a table."""
-    return runs.write_table(fact_plans.load_daily_facts(_area(spark, folder)), runs.work_folder(spark, "hourly_facts"))
+    """Hourly facts from every daily tap file of the landing area, written as a table, and the files left out."""
+    area = _area(spark, folder)
+    quality.report_unreadable_daily_files(area.daily_records(), runs.work_folder(spark, "skipped_files"))
+    return runs.write_table(fact_plans.load_daily_facts(area), runs.work_folder(spark, "hourly_facts"))
 
 
 def load_daily_facts_merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +285,7 @@ def ordered_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly facts marked as training or test rows of the hour regression."""
-    return regression.holdout_split(_hourly(spark, folder), HOUR)
+    return regression.holdout_split(cut_lineage(_hourly(spark, folder)), HOUR)
 
 
 def ols_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +296,7 @@ def ols_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def ols_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Each hourly fact with the volume the all-facts line predicts."""
-    f = _hourly(spark, folder)
+    f = cut_lineage(_hourly(spark, folder))
     return regression.predict(f.filter(F.col(HOUR).isNotNull()), regression.fit(f, HOUR), HOUR)
 
 
@@ -324,10 +326,12 @@ def regress_volume_on_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def fitted_line(spark: SparkSession, folder: str) -> DataFrame:
     """Fifty points of the hour regression's line between the smallest and largest hour."""
-    f = _hourly(spark, folder)
-    split = regression.holdout_split(f, HOUR)
-    model = regression.fit(split.filter(~F.col("is_test")), HOUR)
-    return regression.fitted_line(f, model, HOUR)
+    return regression.trained_line(_hourly(spark, folder), HOUR)
+
+
+def fitted_value_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty points of the value regression's line, to plot monthly volume against transaction value."""
+    return regression.trained_line(_monthly(spark, folder), VALUE)
 
 
 def regress_hour_by_modal(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,8 +398,9 @@ def row_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_interrupted_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Files whose latest attempt is running or failed, with the attempt number to log next."""
-    return operations.interrupted_loads(_area(spark, folder).log)
+    """Files whose latest attempt is running or failed, with the attempt number of the reload that this job makes."""
+    hourly, monthly_rows, log = (runs.work_folder(spark, x) for x in ("hourly_rollups", "monthly_rows", "load_log"))
+    return loads.redo_interrupted_loads(_area(spark, folder), hourly, monthly_rows, log)
 
 
 # ---- tap-line reports -----------------------------------------------------------------------
@@ -441,15 +446,20 @@ def head_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_tap_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily lines that cannot become facts, with the first failing reason, written to a table of their own."""
-    return runs.write_table(quality.quarantine_tap_rows(_area(spark, folder).daily_records()), runs.work_folder(spark, "quarantine"))
+    """Daily lines that cannot become facts, with the first failing reason, written to a table of their own.
+
+    The keys of all other lines are written too, for the loads that go on with them.
+    """
+    out = runs.work_folder(spark, "quarantine")
+    quality.split_quarantine(_area(spark, folder).daily_records(), out).write.parquet(runs.work_folder(spark, "passing_lines"))
+    return spark.read.parquet(out)
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly and daily files with missing roles or unreadable numbers, and what the load does."""
     area = _area(spark, folder)
     problems = cut_lineage(quality.validate_files(area.files, area.taps, area.monthly))
-    quality.skip_daily_files(problems, runs.work_folder(spark, "skipped_files"))
+    quality.skip_daily_files(problems.filter(F.col("kind") == "daily").select("path", "bad_values"), runs.work_folder(spark, "skipped_files"))
     return problems
 
 
@@ -555,18 +565,18 @@ def upsert_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly facts after merging all daily files into a table holding the files before June 2025."""
     area = _area(spark, folder)
     table = runs.work_folder(spark, "hourly_rollups")
-    rollups = fact_plans.daily_rollup(area)
+    files = cut_lineage(area.daily_paths())
     day = taps.name_day(F.element_at(F.split("source_path", "/"), -1))
-    existing = runs.write_table(rollups.filter(day < F.lit("2025-06-01").cast("date")), loads.new_version(table))
-    return loads.upsert_hourly_facts(existing, rollups, table)
+    loads.upsert_hourly_facts(area.taps, files.filter(day < F.lit("2025-06-01").cast("date")), table)
+    return loads.upsert_hourly_facts(area.taps, files, table)
 
 
 def replace_monthly_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly facts after replacing, month by month, a table of January to March with all files."""
     area = _area(spark, folder)
     table = runs.work_folder(spark, "monthly_facts")
-    existing = runs.write_table(loads.monthly_facts_of_months(area, [1, 2, 3]), loads.new_version(table))
-    return loads.replace_monthly_periods(existing, fact_plans.load_monthly_facts(area), table)
+    loads.replace_monthly_periods(loads.monthly_facts_of_months(area, [1, 2, 3]), table)
+    return loads.replace_monthly_periods(fact_plans.load_monthly_facts(area), table)
 
 
 def backfill_days(spark: SparkSession, folder: str) -> DataFrame:

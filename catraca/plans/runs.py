@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from catraca.lineage import ensure_checkpoint_dir
-from catraca.operators import demand, finance, regression, stats
+from catraca.operators import demand, finance, quality, regression, stats
 from catraca.plans import facts as fact_plans
 from catraca.schema import HOUR, MODAL, TOTAL, VALUE
 from catraca.sources.landing import LandingArea
@@ -105,9 +105,18 @@ def modal_frequencies(facts: DataFrame) -> DataFrame:
     return demand.ranked(demand.volume_by_modal(facts), order, "position").select("position", MODAL, TOTAL)
 
 
+def report_volume(name: str, facts: DataFrame) -> None:
+    """Print and log the descriptive statistics of a fact table's volume."""
+    described = stats.describe_volume(facts).first().asDict()
+    log.info("%s volume: %s", name, described)
+    print(f"{name} volume:", described)
+
+
 def monthly_analysis(area: LandingArea, out: str) -> DataFrame:
     """Load monthly facts and write the modal, series, finance and value-regression reports.
 
+    Without transaction values the regression's reports are empty and the others are written as usual.
+
     Returns the modal frequency report; with no monthly facts nothing is written and the
     result is empty. A kept monthly file that cannot load stops the run before any output.
     """
@@ -121,9 +130,8 @@ def monthly_analysis(area: LandingArea, out: str) -> DataFrame:
     latest = finance.latest_by_modal(fact_plans.ordered_monthly_facts(area))
     write_csv(finance.financial_summary(latest, area.monthly_lines()).orderBy(MODAL), os.path.join(out, "financial_summary"))
     metrics_sink(regression.regress(facts, VALUE, VALUE), os.path.join(out, "value_regression_metrics"))
-    described = stats.describe_volume(facts).first()
-    log.info("monthly volume: %s", described.asDict())
-    print("monthly volume:", described.asDict())
+    write_table(regression.trained_line(facts, VALUE), os.path.join(out, "fitted_value_line"))
+    report_volume("monthly", facts)
     return read_csv(spark, os.path.join(out, "modal_frequencies"), f"position INT, {MODAL} STRING, {TOTAL} DOUBLE")
 
 
@@ -133,6 +141,7 @@ def daily_analysis(area: LandingArea, out: str) -> DataFrame:
     Returns the peak-hour report; with no hourly facts nothing is written and the result is empty.
     """
     spark = area.spark
+    quality.report_unreadable_daily_files(area.daily_records(), os.path.join(out, "skipped_files"))
     facts = write_table(fact_plans.load_daily_facts(area), os.path.join(out, "hourly_facts"))
     peaks = demand.peak_hours(facts)
     if facts.isEmpty():
@@ -141,6 +150,7 @@ def daily_analysis(area: LandingArea, out: str) -> DataFrame:
     write_csv(peaks, os.path.join(out, "peak_hours"))
     write_table(demand.top_modal_hourly_profile(facts), os.path.join(out, "top_modal_hourly_profile"))
     metrics_sink(regression.regress(facts, HOUR, HOUR), os.path.join(out, "hour_regression_metrics"))
+    report_volume("hourly", facts)
     return read_csv(spark, os.path.join(out, "peak_hours"), PEAK_HOURS)
 
 

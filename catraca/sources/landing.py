@@ -92,7 +92,7 @@ class LandingArea:
         """``source_path`` of the monthly files kept: one per lower-case name, the monthly folder first."""
         from catraca.sources.manifest import dedupe_files
 
-        return dedupe_files(self.files).select(F.col("path").alias("source_path"))
+        return dedupe_files(self.files, require_content=False).select(F.col("path").alias("source_path"))
 
     def daily_records(self) -> DataFrame:
         """Rows of the daily tap files, copies included (a semi join against the file inventory)."""

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catraca.operators.ordering import with_sum_before
 from catraca.schema import DAILY_NAME_MARK, MONTHLY_FOLDER, MONTHLY_NAME_MARK, NOT_MONTHLY_MARK
 from catraca.sources.landing import first_monthly_folder
 
@@ -30,13 +31,9 @@ def file_manifest(files: DataFrame) -> DataFrame:
     are left out. ``position`` numbers the files by lower-case name, then path.
     """
     csv = files.filter(F.lower("file_name").endswith(".csv") & (F.col("size_bytes") > 0))
-    order = Window.orderBy(F.lower("file_name"), F.col("source_path"))
-    return csv.select(
-        F.col("source_path").alias("path"),
-        "file_name",
-        "size_bytes",
-        F.row_number().over(order).cast("int").alias("position"),
-    )
+    csv = csv.select(F.col("source_path").alias("path"), "file_name", "size_bytes")
+    numbered = with_sum_before(csv, [F.lower("file_name"), F.col("path")], F.lit(1), "before")
+    return numbered.select("path", "file_name", "size_bytes", (F.col("before") + 1).cast("int").alias("position"))
 
 
 def file_kind(file_name: F.Column) -> F.Column:

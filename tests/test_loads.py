@@ -12,7 +12,7 @@ from catraca import schema
 from catraca.operators import daily, regression
 from catraca.operators.monthly import MonthlyLoadError
 from catraca.plans import facts as fact_plans
-from catraca.plans import loads
+from catraca.plans import loads, runs
 from catraca.sources.landing import LandingArea
 from tests.compare import same
 
@@ -112,33 +112,69 @@ def test_backfill_rerun_gives_the_same_table(spark, data_dir, scratch_dir):
     assert same(first, expected) and same(again, expected) and same(redo, expected)
 
 
-def test_upsert_twice_changes_nothing(spark, data_dir, scratch_dir):
-    area = LandingArea(spark, os.path.join(data_dir, "odd"))
-    rollups = fact_plans.daily_rollup(area)
-    once = loads.write_table(loads.replace_per_file(rollups.limit(0), rollups), loads.new_version(scratch_dir))
-    twice = loads.upsert_hourly_facts(once, rollups, scratch_dir)
-    expected = [tuple(r) for r in fact_plans.load_daily_facts(area).collect()]
-    assert same([tuple(r) for r in twice.collect()], expected)
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
 
 
-def test_redo_interrupted_loads_counts_no_tap_twice(spark, data_dir, scratch_dir):
+def test_upsert_equals_one_load_in_any_order(spark, data_dir, scratch_dir):
     area = LandingArea(spark, os.path.join(data_dir, "odd"))
-    rollups = fact_plans.daily_rollup(area)
-    daily_files = [r.source_path for r in area.daily_paths().orderBy("source_path").collect()]
-    stuck = daily_files[0]
-    # A made-up stop: the latest attempt of one file is still running, and the table holds a
-    # doubled partial roll-up of that file.
-    partial = rollups.filter(F.col("source_path") == stuck)
-    table = loads.write_table(rollups.unionByName(partial), loads.new_version(scratch_dir))
-    log = area.log.filter(F.col("source_path") != stuck).unionByName(
-        area.log.filter(F.col("source_path") == stuck)
-        .limit(1)
-        .select("source_path", F.lit(99).alias("attempt"), "started_at", F.lit(None).cast("timestamp").alias("finished_at"),
-                F.lit("running").alias("status"), F.lit(None).cast("long").alias("rows_read"), F.lit(None).cast("string").alias("message"))
-    )
-    area.__dict__["log"] = log
-    facts = loads.redo_interrupted_loads(area, table, scratch_dir, os.path.join(scratch_dir, "log"))
-    expected = [tuple(r) for r in fact_plans.load_daily_facts(area).collect()]
-    assert same([tuple(r) for r in facts.collect()], expected)
-    entries = spark.read.parquet(os.path.join(scratch_dir, "log")).filter(F.col("source_path") == stuck).collect()
-    assert [(e.attempt, e.status) for e in entries] == [(100, "ok")]
+    files = area.daily_paths()
+    late = F.pmod(F.hash("source_path"), F.lit(2)) == 0
+    for batch in (files.filter(late), files.filter(~late), files.filter(late)):
+        facts = loads.upsert_hourly_facts(area.taps, batch, scratch_dir)
+    assert same(rows_of(facts), rows_of(fact_plans.load_daily_facts(area)))
+
+
+def test_a_file_delivered_again_with_a_bad_quantity_loses_its_facts(spark, scratch_dir):
+    tap = lambda path, quantity: (path, 1, "01/05/2025 07:10:00", quantity)
+    load = lambda area: [r.total_validacoes for r in loads.upsert_hourly_facts(area.taps, area.daily_paths(), scratch_dir).collect()]
+    assert sorted(load(made_up_area(spark, [tap(DAY_ONE, "2"), tap(DAY_TWO, "3")]))) == [2.0, 3.0]
+    assert load(made_up_area(spark, [tap(DAY_ONE, "many")])) == [3.0]
+
+
+def test_a_stopped_merge_leaves_the_previous_version(spark, scratch_dir):
+    loads.publish(spark.range(3), scratch_dir)
+    loads.write_table(spark.range(9), f"{scratch_dir}/version-unfinished")
+    assert loads.current_version(spark, scratch_dir).count() == 3
+    loads.publish(spark.range(4), scratch_dir)
+    assert loads.current_version(spark, scratch_dir).count() == 4
+
+
+def test_interrupted_loads_are_redone(spark, scratch_dir):
+    # A made-up stop: the table holds doubled roll-ups of one file, and old ones of another that can't be read any more.
+    taps = [(DAY_ONE, 1, "01/05/2025 07:10:00", "2"), (DAY_TWO, 1, "01/05/2025 08:10:00", "many"), (UNDATED, 1, "01/05/2025 09:10:00", "5")]
+    summary = [(SUMMARY, "2025", "maio", "metro", "7")]
+    log = [(DAY_ONE, 1, "failed"), (DAY_ONE, 2, "running"), (DAY_TWO, 1, "failed"), (UNDATED, 1, "ok"), (SUMMARY, 3, "running"), ("notes.txt", 1, "failed")]
+    hourly, monthly, entries = (f"{scratch_dir}/{x}" for x in ("hourly", "monthly", "log"))
+    before = made_up_area(spark, [*taps[::2], (DAY_TWO, 1, "01/05/2025 08:10:00", "3")])
+    rollups = fact_plans.daily_rollup(before)
+    loads.publish(rollups.union(rollups.filter(F.col("source_path") == DAY_ONE)), hourly)
+    found = loads.redo_interrupted_loads(made_up_area(spark, taps, summary, log), hourly, monthly, entries)
+    assert {(r.source_path, r.next_attempt) for r in found.collect()} == {(DAY_ONE, 3), (DAY_TWO, 2), (SUMMARY, 4), ("notes.txt", 2)}
+    assert {(r.source_path, r.total_validacoes) for r in loads.current_version(spark, hourly).collect()} == {(DAY_ONE, 2.0), (UNDATED, 5.0)}
+    assert [r.total_validacoes for r in loads.current_version(spark, monthly).collect()] == [7.0]
+    assert {(r.source_path, r.attempt, r.status) for r in spark.read.parquet(entries).collect()} == {(DAY_ONE, 3, "ok"), (DAY_TWO, 2, "ok"), (SUMMARY, 4, "ok")}
+
+
+def test_equal_facts_of_separate_loads_are_one(spark, scratch_dir):
+    tap = lambda path: (path, 1, "01/05/2025 07:10:00", "2")
+    for taps in ([tap(DAY_ONE)], [tap(DAY_ONE), tap(DAY_TWO)]):
+        loads.incremental_load(made_up_area(spark, taps), scratch_dir)
+    assert loads.committed(spark, scratch_dir, "hourly_facts").count() == 1
+
+
+def test_the_monthly_run_goes_on_without_transaction_values(spark, scratch_dir):
+    area = made_up_area(spark, [], [(SUMMARY, "2025", "maio", "metro", "7"), (SUMMARY.replace("_05", "_04"), "2025", "abril", "trem", "9")])
+    assert [(r.position, r.modal) for r in runs.monthly_analysis(area, scratch_dir).collect()] == [(1, "trem"), (2, "metro")]
+    facts = spark.read.parquet(f"{scratch_dir}/monthly_facts")
+    assert regression.regress(facts, "valor_transacao", "valor_transacao").count() == 0
+    assert regression.trained_line(facts, "valor_transacao").count() == 0
+    assert spark.read.csv(f"{scratch_dir}/value_regression_metrics", header=True).count() == 0
+
+
+def test_the_fitted_line_is_that_of_the_regression(spark):
+    rows = spark.createDataFrame([(float(x), 3.0 * x + x % 3) for x in range(40)] + [(None, 1.0)], "valor_transacao double, total_validacoes double")
+    model = regression.regress(rows, "valor_transacao", "valor_transacao").first()
+    points = regression.trained_line(rows, "valor_transacao").orderBy("point").collect()
+    assert len(points) == 50 and (points[0].x, points[-1].x) == (0.0, 39.0)
+    assert all(abs(p.y - model.intercepto - model.coef_angular * p.x) < 1e-9 for p in points)
