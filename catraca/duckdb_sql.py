@@ -568,7 +568,7 @@ INCREMENTAL_LOAD = f"""
 WITH ok AS (SELECT DISTINCT source_path FROM ingest_log WHERE status = 'ok'),
 cand AS (
   SELECT source_path, 'daily' AS kind FROM ({DAILY_PATHS})
-  UNION ALL SELECT path, 'monthly' FROM ({DEDUPE_FILES})
+  UNION ALL SELECT source_path, 'monthly' FROM ({MONTHLY_PATHS})
 ),
 lines AS (
   SELECT source_path, count(DISTINCT line_no) AS n FROM (
@@ -604,3 +604,77 @@ DESCRIBE_VOLUME = f"""
 SELECT 'monthly' AS "table", * FROM ({DESCRIBE_MONTHLY_VOLUME})
 UNION ALL SELECT 'hourly', * FROM ({DESCRIBE_HOURLY_VOLUME})
 """
+
+
+def _folded(c: str) -> str:
+    return f"trim(regexp_replace(lower(strip_accents({c})), '{WHITESPACE}+', ' ', 'g'))"
+
+
+CARD_TAPS = f"""
+WITH fields AS ({LINE_FIELDS}),
+roles AS (SELECT source_path, bool_or(data IS NOT NULL) AS f_data, bool_or(operadora IS NOT NULL) AS f_op FROM fields GROUP BY 1)
+SELECT cartao, CASE WHEN f_data THEN ts_d ELSE ts_t END AS tapped, linha,
+  {_folded("coalesce(op, CASE WHEN f_op THEN 'nan' ELSE 'nao_informado' END)")} AS modal
+FROM fields JOIN roles USING (source_path)
+WHERE {_strip('cartao')} <> '' AND tapped IS NOT NULL
+"""
+
+MODAL_TRANSFERS = f"""
+WITH moves AS (
+  SELECT cartao, modal AS from_modal, lead(modal) OVER w AS to_modal, epoch(lead(tapped) OVER w - tapped) / 60 AS gap
+  FROM (SELECT DISTINCT cartao, tapped, modal FROM ({CARD_TAPS})) WINDOW w AS (PARTITION BY cartao ORDER BY tapped, modal))
+SELECT from_modal, to_modal, count(*) AS transfers, count(DISTINCT cartao) AS cards, avg(gap) AS mean_minutes
+FROM moves WHERE gap <= 120 GROUP BY 1, 2
+"""
+
+LINE_ORIGIN_DESTINATION = f"""
+WITH trips AS (
+  SELECT cartao, linha AS from_linha,
+    CASE WHEN count(*) OVER d > 1 THEN coalesce(lead(linha) OVER w, first_value(linha) OVER w) END AS to_linha
+  FROM (SELECT DISTINCT cartao, tapped, linha FROM ({CARD_TAPS}) WHERE {_strip('linha')} <> '')
+  WINDOW w AS (PARTITION BY cartao, CAST(tapped AS DATE) ORDER BY tapped, linha), d AS (PARTITION BY cartao, CAST(tapped AS DATE)))
+SELECT from_linha, to_linha, count(*) AS trips, count(DISTINCT cartao) AS cards FROM trips GROUP BY 1, 2
+"""
+
+WEEKLY_CARD_RETENTION = f"""
+WITH weeks AS (SELECT DISTINCT cartao, CAST(date_trunc('week', tapped) AS DATE) AS week FROM ({CARD_TAPS})),
+cohorts AS (SELECT cartao, min(week) AS cohort_week FROM weeks GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_cards FROM cohorts GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_after, count(*) AS cards, cohort_cards, count(*) / cohort_cards AS share
+FROM weeks JOIN cohorts USING (cartao) JOIN sizes USING (cohort_week) GROUP BY 1, 2, 4
+"""
+
+UNUSUAL_DAYS = f"""
+WITH facts AS ({HOURLY_FACTS_MERGED}),
+calendar AS (SELECT CAST(unnest(generate_series(min(data_referencia), max(data_referencia), INTERVAL 1 DAY)) AS DATE) AS d FROM facts),
+days AS (
+  SELECT d, m.modal, coalesce(sum(total_validacoes), 0) AS total
+  FROM calendar CROSS JOIN (SELECT DISTINCT modal FROM facts) m LEFT JOIN facts f ON f.modal = m.modal AND data_referencia = d GROUP BY 1, 2),
+typed AS (
+  SELECT a.d, a.modal, any_value(a.total) AS total, quantile_cont(b.total, 0.5) AS typical
+  FROM days a JOIN days b ON a.modal = b.modal AND a.d <> b.d AND isodow(a.d) = isodow(b.d) GROUP BY 1, 2)
+SELECT d AS data_referencia, modal, CAST(total AS DOUBLE) AS total_validacoes, typical, total / typical AS ratio
+FROM typed WHERE typical > 0 AND (total / typical <= 0.5 OR total / typical >= 2)
+"""
+
+MAP_MONTHLY_LABELS = f"""
+WITH modes AS (SELECT DISTINCT {_folded('modal')} AS m FROM ({HOURLY_FACTS}) WHERE {_folded('modal')} NOT IN ('', 'nan', 'nao_informado')),
+labels AS (SELECT DISTINCT modal FROM ({MONTHLY_FACTS}))
+SELECT modal, arg_max(m, length(m)) AS modal_diario
+FROM labels LEFT JOIN modes ON {_folded('modal')} = m OR starts_with({_folded('modal')}, m || ' ') GROUP BY 1
+"""
+
+
+def _per_tap(c: str) -> str:
+    return f"sum({c}) / nullif(sum(total_validacoes) FILTER ({c} IS NOT NULL), 0) AS {c}"
+
+
+HOURLY_REVENUE = f"""
+WITH taps AS (SELECT data_referencia, hora_dia, {_folded('modal')} AS m, CAST(sum(total_validacoes) AS DOUBLE) AS total_validacoes FROM ({HOURLY_FACTS}) GROUP BY 1, 2, 3),
+rates AS (
+  SELECT data_referencia AS month, modal_diario AS m, {_per_tap('valor_transacao')}, {_per_tap('valor_linha')}, {_per_tap('valor_subsidio')}
+  FROM ({MONTHLY_FACTS}) JOIN ({MAP_MONTHLY_LABELS}) USING (modal) WHERE modal_diario IS NOT NULL GROUP BY 1, 2)
+SELECT data_referencia, hora_dia, taps.m AS modal, total_validacoes, total_validacoes * valor_transacao AS valor_transacao,
+  total_validacoes * valor_linha AS valor_linha, total_validacoes * valor_subsidio AS valor_subsidio
+FROM taps LEFT JOIN rates ON rates.m = taps.m AND month = date_trunc('month', data_referencia)
+"""

@@ -8,12 +8,14 @@ stop, a bounded list of files to read).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catraca.lineage import cut_lineage
 from catraca.functions import ustrip, clean_label, dayfirst_timestamp, hour_band, month_number, month_start
-from catraca.operators import daily, demand, finance, monthly, operations, quality, regression, stats, taps
+from catraca.operators import cards, daily, demand, finance, labels, monthly, operations, outlook, quality, regression, stats, taps
 from catraca.plans import facts as fact_plans
 from catraca.plans import exports as export_plans
 from catraca.plans import loads, runs
@@ -22,6 +24,8 @@ from catraca.schema import DATE, HOUR, TOTAL, VALUE
 from catraca.sources import dialect, exports, manifest
 from catraca.sources.landing import LandingArea, lines
 
+log = logging.getLogger(__name__)
+
 
 def _area(spark: SparkSession, folder: str) -> LandingArea:
     return LandingArea(spark, folder)
@@ -470,6 +474,52 @@ def reconcile_monthly_with_daily(spark: SparkSession, folder: str) -> DataFrame:
     return finance.reconcile_monthly_with_daily(_monthly(spark, folder), daily.merged_facts(rollup))
 
 
+def map_monthly_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each monthly mode-and-operator label with the daily mode that it names; those that name none are logged."""
+    found = cut_lineage(labels.map_monthly_labels(_monthly(spark, folder), _hourly(spark, folder)))
+    unnamed = found.filter("modal_diario is null").select("modal").limit(20).collect()
+    if unnamed:
+        log.warning("monthly labels that name no daily mode, 20 at most: %s", [r.modal for r in unnamed])
+    return found
+
+
+def hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated fares and subsidy per date, hour and mode, to see when money comes in."""
+    hourly, monthly_facts = cut_lineage(_hourly(spark, folder)), cut_lineage(_monthly(spark, folder))
+    return labels.hourly_revenue(hourly, monthly_facts, labels.map_monthly_labels(monthly_facts, hourly))
+
+
+# ---- riders ---------------------------------------------------------------------------------
+
+
+def modal_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where riders change: a card's taps within two hours of each other, per pair of modes."""
+    return cards.modal_transfers(_area(spark, folder).daily_records())
+
+
+def line_origin_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated trips from each line to each other one, from the order of a card's taps in a day."""
+    return cards.line_origin_destination(_area(spark, folder).daily_records())
+
+
+def weekly_card_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week of first use, the cards that tap again in each later week."""
+    return cards.weekly_card_retention(_area(spark, folder).daily_records())
+
+
+# ---- outlook --------------------------------------------------------------------------------
+
+
+def forecast_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Taps per mode and hour of the last week, as forecast from the days before it."""
+    return outlook.forecast_hourly_demand(fact_plans.load_daily_facts_merged(_area(spark, folder)))
+
+
+def unusual_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a mode's taps stand out from the same weekday in other weeks, missing days included."""
+    return outlook.unusual_days(fact_plans.load_daily_facts_merged(_area(spark, folder)))
+
+
 # ---- file dialects --------------------------------------------------------------------------
 
 
@@ -527,7 +577,7 @@ def _table_path(folder: str, name: str) -> str:
 
 def _tap_monitor(spark: SparkSession, folder: str) -> str:
     out = runs.work_folder(spark, "tap_monitor")
-    streams.run_tap_monitor(spark, _table_path(folder, "tap_records"), _area(spark, folder).files, out)
+    streams.run_tap_monitor(spark, _table_path(folder, "tap_records"), out)
     return out
 
 
@@ -543,7 +593,7 @@ def stream_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly tap totals kept current by the landing stream, late rows and bad files included."""
-    return streams.hourly_facts(spark, _tap_monitor(spark, folder))
+    return streams.hourly_facts(spark, _tap_monitor(spark, folder), _area(spark, folder).files)
 
 
 def stream_new_files(spark: SparkSession, folder: str) -> DataFrame:

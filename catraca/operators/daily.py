@@ -34,6 +34,11 @@ def line_fields(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     raw = records.select(
         "source_path", "line_no", "data", "hora", "data_hora", "operadora", "qtd", *[F.col(k).alias("raw_" + k) for k in keep]
     ).distinct()
+    return read_fields(raw, keep)
+
+
+def read_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`line_fields` of lines without copies, which may come from a stream."""
     bad = br_number_is_bad("qtd")
     parsed = raw.select(
         "*",
@@ -156,11 +161,21 @@ def hourly_rollup(records: DataFrame) -> DataFrame:
 
 def rollup_of_fields(fields: DataFrame) -> DataFrame:
     """:func:`hourly_rollup` of lines that :func:`line_fields` has read."""
-    groups = fields.groupBy("source_path", *CANDIDATES).agg(
+    return rollup_of_groups(field_groups(fields))
+
+
+def field_groups(fields: DataFrame) -> DataFrame:
+    """Number of lines and taps per file and reading, with what each group tells about the file's roles."""
+    return fields.groupBy("source_path", *CANDIDATES).agg(
+        F.count("*").alias("lines"),
         F.sum("quantity").alias("quantity"),
         F.bool_or("bad").alias("bad"),
         *[F.bool_or(f).alias(f) for f in ROLE_FLAGS],
     )
+
+
+def rollup_of_groups(groups: DataFrame) -> DataFrame:
+    """:func:`hourly_rollup` of the groups that :func:`field_groups` has counted."""
     per_file = Window.partitionBy("source_path")
     f = {k: F.bool_or(k).over(per_file) for k in ROLE_FLAGS}
     resolved = groups.select(

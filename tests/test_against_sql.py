@@ -70,6 +70,13 @@ PAIRS = {
     "incremental_load": sql.INCREMENTAL_LOAD,
     "stream_file_arrivals": sql.STREAM_FILE_ARRIVALS,
     "stream_dedup_taps": sql.STREAM_DEDUP_TAPS,
+    "modal_transfers": sql.MODAL_TRANSFERS,
+    "line_origin_destination": sql.LINE_ORIGIN_DESTINATION,
+    "weekly_card_retention": sql.WEEKLY_CARD_RETENTION,
+    "unusual_days": sql.UNUSUAL_DAYS,
+    "map_monthly_labels": sql.MAP_MONTHLY_LABELS,
+    "hourly_revenue": sql.HOURLY_REVENUE,
+    "upsert_hourly_facts": sql.HOURLY_FACTS,
     "stream_hourly_facts_watermarked": sql.STREAM_HOURLY_FACTS_WATERMARKED,
 }
 
