@@ -13,21 +13,15 @@ are told apart.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catraca.lineage import cut_lineage
+from catraca.streaming.state import catch_up, watch
 
 _SPACE = r"[\x20\x09-\x0D]+"
-_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Otherwise each partition's store takes several MB of disk before it holds anything.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 
 
 def sha256(text: Column) -> Column:
@@ -35,25 +29,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """The session's settings while a stream starts; it keeps those it started with."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
-def _watched(path: str) -> str:
-    """``path`` as a pattern that only it matches: a stream then reads a single file as it reads a folder."""
-    path = path.rstrip("/")
-    return f"{path[:-1]}[{path[-1]}]"
-
-
 def _with_places(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """Each document's text without white space, with its fingerprint."""
     whole = F.coalesce("text", F.lit(""))
@@ -67,10 +42,6 @@ def _best() -> Column:
     return F.min(F.struct((-F.col("letters")).alias("shorter"), F.isnull("doc_id").alias("unnamed"), "doc_id", "place")).alias("best")
 
 
-def _run(query) -> None:
-    query.trigger(availableNow=True).start().awaitTermination()
-
-
 def remember_texts(spark: SparkSession, source: str, memory: str, digest: Callable[[Column], Column] = sha256, files_at_once: int | None = None) -> None:
     """Take in the documents that have arrived in ``source`` (Parquet: doc_id, text) since the last call with this ``memory`` folder.
 
@@ -81,17 +52,16 @@ def remember_texts(spark: SparkSession, source: str, memory: str, digest: Callab
     reader = spark.readStream.schema(fields)
     if files_at_once:
         reader = reader.option("maxFilesPerTrigger", files_at_once)
-    prints = _with_places(reader.parquet(_watched(source)), digest).drop("text")
+    prints = _with_places(watch(reader, source), digest).drop("text")
     seen, groups = os.path.join(memory, "fingerprints"), os.path.join(memory, "groups")
-    _run(prints.writeStream.format("parquet").option("path", seen).option("checkpointLocation", os.path.join(memory, "_fingerprints")))
+    catch_up(spark, prints.writeStream.format("parquet").option("path", seen).option("checkpointLocation", os.path.join(memory, "_fingerprints")))
 
     def store(batch: DataFrame, number: int) -> None:
         # A step that is repeated after a stop writes over its own output.
         batch.write.mode("overwrite").parquet(os.path.join(groups, f"step={number}"))
 
     counted = spark.readStream.schema(prints.schema).parquet(seen).groupBy("digest").agg(F.count("*").alias("size"), _best())
-    with _settings(spark, _STATE):
-        _run(counted.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", os.path.join(memory, "_groups")))
+    catch_up(spark, counted.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", os.path.join(memory, "_groups")))
 
 
 def _unlike(hits: DataFrame) -> DataFrame:
@@ -115,7 +85,7 @@ def exact_copies(spark: SparkSession, source: str, memory: str, digest: Callable
     # A digest's count only grows, so its largest one is the latest.
     groups = cut_lineage(steps.groupBy("digest").agg(F.max(F.struct("size", "best")).alias("last")).select("digest", "last.*"))
 
-    texts = _with_places(spark.read.parquet(_watched(source)), digest)
+    texts = _with_places(spark.read.parquet(source), digest)
     hits = cut_lineage(texts.join(groups.where("size > 1").select("digest", "best"), "digest"))
     unlike = cut_lineage(_unlike(hits))
     own = unlike.groupBy("digest", "text").agg(F.count("*").alias("own_size"), _best())

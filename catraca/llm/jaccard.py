@@ -33,11 +33,13 @@ def _rarity(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     """For each hash bucket a class from 0 to 31 that rises with the number of documents in it.
 
     All documents are counted; one task's share of a bucket ends at 255. The table has ``2 ** bits`` bytes at any
-    corpus size.
+    corpus size. In a large corpus each bucket holds many rare shingles, but about equally many: a bucket stands out, by standard deviations, as soon as one of its
+    shingles is shared by more documents than their number varies.
     """
     counts = bucket_counts(docs.select("text"), lambda text, _: np.unique(shingles(text, size)) >> np.uint64(64 - bits), 1 << bits, np.uint8)
-    usual = max(1.0, 4 * counts.mean())
-    return np.minimum(2 * np.log2(np.maximum(counts / usual, 1)), 31).astype(np.uint8)
+    usual = max(1.0, np.median(counts))
+    above = np.maximum(counts - usual, 0) / np.sqrt(usual)
+    return np.minimum(4 * np.log2(1 + above), 31).astype(np.uint8)
 
 
 def _signatures(size: int, percent: int, bits: int, rarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
