@@ -25,7 +25,7 @@ from catraca.lineage import cut_lineage
 from catraca.llm.components import connected_components
 from catraca.llm.words import bucket_counts, in_slices, list_column, shingles, texts
 
-#: Bits of the map of shared shingles, which is broadcast: 2 ** 19 words.
+#: Bits of the map of wanted keys, which is broadcast: 2 ** 19 words.
 _MAP_BITS = 25
 
 
@@ -79,6 +79,17 @@ def _may_match(percent: int, n1: str, pos1: str, n2: str, pos2: str) -> Column:
     )
 
 
+def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``wanted``, for an exact join to shuffle less.
+
+    A bitmap of the wanted keys' hashes is broadcast. It has at most ``2 ** _MAP_BITS`` bits, however many keys there are; the fuller it is, the
+    more rows pass.
+    """
+    word, bit = f"xxhash64({key}) & {(1 << _MAP_BITS - 6) - 1}", f"shiftleft(1L, cast(shiftright(xxhash64({key}), {_MAP_BITS - 6}) & 63 as int))"
+    bitmap = cut_lineage(wanted.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bit})").alias("bits")))
+    return rows.withColumn("word", F.expr(word)).join(F.broadcast(bitmap), "word").where(f"bits & {bit} <> 0").drop("word", "bits")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough.
 
@@ -89,6 +100,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     close = pairs.join(side(1, "n", "parity"), "a").join(side(2, "n", "parity"), "b")
     differ = "aggregate(zip_with(parity1, parity2, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
     close = cut_lineage(close.where(f"{100 + percent} * (n1 + n2 - {differ}) >= {2 * percent} * (n1 + n2)").select("a", "b"))
+    sets = _likely(sets, "doc_id", close.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = close.join(side(1, "shingles"), "a").join(side(2, "shingles"), "b")
     common = F.size(F.array_intersect("shingles1", "shingles2"))
     return both.where((100 + percent) * common >= percent * (F.size("shingles1") + F.size("shingles2"))).select("a", "b")
@@ -99,16 +111,12 @@ def _shared_postings(signed: DataFrame) -> DataFrame:
 
     ``several`` says whether the group itself has more than one set.
 
-    Most shingles are one document's own. A bitmap of the shared ones, at most ``2 ** _MAP_BITS`` bits, drops nearly
-    all others where they are read, before the exact join shuffles what remains.
+    Most shingles are one document's own, and dropped before the exact join.
     """
     postings = signed.select("group", "n", F.xxhash64("set_key").alias("set"), F.posexplode("prefix").alias("pos", "token"))
     shared = postings.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
     shared = cut_lineage(shared.select("token"))
-    word, bit = f"token & {(1 << _MAP_BITS - 6) - 1}", f"shiftleft(1L, cast(shiftright(token, {_MAP_BITS - 6}) & 63 as int))"
-    bitmap = cut_lineage(shared.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bit})").alias("bits")))
-    likely = postings.withColumn("word", F.expr(word)).join(F.broadcast(bitmap), "word").where(f"bits & {bit} <> 0")
-    likely = likely.groupBy("token", "group", "n", "pos").agg((F.min("set") < F.max("set")).alias("several"))
+    likely = _likely(postings, "token", shared).groupBy("token", "group", "n", "pos").agg((F.min("set") < F.max("set")).alias("several"))
     return likely.join(shared, "token", "left_semi")
 
 
@@ -142,7 +150,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bucket_b
     postings = cut_lineage(postings.join(matched.select("token", "n", "pos").distinct(), ["token", "n", "pos"], "left_semi"))
     wanted = groups.join(postings.select("group").distinct().withColumn("matched", F.lit(True)), "group", "left")
     members = cut_lineage(same.select("doc_id", "group").join(wanted.where("matched or members > 1").select("group", "first_id"), "group"))
-    sets = cut_lineage(docs.join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, n long, parity array<long>, shingles array<long>"))
+    sets = cut_lineage(_likely(docs, "doc_id", members).join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, n long, parity array<long>, shingles array<long>"))
 
     # First each shingle's groups against one of them, and each group's members against the first.
     lead = cut_lineage(postings.groupBy("token").agg(F.min(F.struct("pos", "group", "n")).alias("lead")))
