@@ -107,7 +107,7 @@ def _count(items: _Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _search(items: _Items, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _search(items: _Items, least: float, short: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def places(words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         at, entry = items.hits(words)
         item = items.item[entry]
@@ -124,7 +124,7 @@ def _search(items: _Items, least: float) -> Callable[[Iterator[pa.RecordBatch]],
             length = len(items.words[i])
             first = max(0, int(at[group[0]]) - length)
             score, a, b = align(items.words[i], words[first : int(at[group[-1]]) + GRAM + length])
-            if score >= least * MATCH * length and (i not in best or score / length > best[i][0]):
+            if score >= (least if length >= short else 1) * MATCH * length and (i not in best or score / length > best[i][0]):
                 best[i] = (score / MATCH / length, first + a, first + b)
         for i, (score, a, b) in best.items():
             yield items.ids[i], score, a, b
@@ -139,12 +139,13 @@ def _search(items: _Items, least: float) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8, block_items: int = 20_000) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, short_words: int = 8, block_items: int = 20_000) -> DataFrame:
     """(doc_id, item_id, score, first_word, end_word) for each document of ``docs`` (doc_id, text) that holds an item of
     ``benchmark`` (item_id, text), edited or not; other columns are ignored.
 
-    ``score`` is the alignment's share of a full match, ``least`` or more; the best place in a document counts. Items of fewer than
-    ``least_words`` words, or without text, can't be told from chance and are left out. Repeated items are each reported. The items
+    ``score`` is the alignment's share of a full match, ``least`` or more; the best place in a document counts. An edited item of fewer than
+    ``short_words`` words can't be told from chance, so these must stand there word for word; one or two words count only as a whole text. Items without
+    words are found nowhere. Repeated items are each reported. The items
     are taken in blocks of ``block_items``, so a benchmark of any size is searched for in all documents. An empty table on either
     side gives no rows; a null or empty text holds no item.
     """
@@ -159,11 +160,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
         for row in docs.select("text").mapInArrow(lambda x: _count(held.value)(x), "entry long, documents long").groupBy("entry").agg(F.sum("documents").alias("n")).toLocalIterator():
             counts[row.entry] = row.n
         seeds = spark.sparkContext.broadcast(items.seeds(counts))
-        return docs.mapInArrow(lambda x: _search(seeds.value, least)(x), SCHEMA)
+        return docs.mapInArrow(lambda x: _search(seeds.value, least, short_words)(x), SCHEMA)
 
     for row in rows.toLocalIterator():
         hashes = plain_word_hashes(row.text.encode())
-        if len(hashes) >= least_words:
+        if len(hashes):
             ids.append(row.item_id)
             words.append(hashes)
         if len(ids) == block_items:

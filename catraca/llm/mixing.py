@@ -2,11 +2,13 @@
 
 A classifier learned from a labelled table gives each document a probability for each domain. The rates are those
 nearest to 1 for which the expected tokens of each domain match its target. They are found by projected gradient descent
-on the squared misses; a step needs only one sum for each domain, taken over all documents on the executors.
+on the squared misses, each step scaled by how much the domains overlap in the documents that still have a rate. A step needs
+only a few sums for each pair of domains, taken over all documents on the executors.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +21,9 @@ from catraca.llm.words import in_slices, labelled_sample, list_column, texts, wo
 
 #: Buckets of the classifier's word features.
 FEATURES = 1 << 14
+#: Steps without a nearer result after which the descent ends.
+_PATIENCE = 5
+log = logging.getLogger(__name__)
 
 
 def _features(text: bytes) -> np.ndarray:
@@ -81,12 +86,13 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("posteriors").flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], tolerance: float = 1e-3, most_steps: int = 60) -> DataFrame:
+def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], tolerance: float = 1e-3) -> DataFrame:
     """(doc_id, tokens, posteriors, rate) for every row of ``docs`` (doc_id, text, other columns ignored).
 
     ``labelled`` (doc_id, label) names the domain of some documents; ``targets`` gives each domain's share of all tokens, words here.
     ``posteriors`` follows the order of ``targets``. ``rate`` says how often a document should be taken on average: below 1 for domains that are
-    too frequent. It ends when each domain's expected tokens are within ``tolerance`` of its target, or after ``most_steps`` steps.
+    too frequent. The descent ends when each domain's expected tokens are within ``tolerance`` of its target, or when no step brings them
+    nearer any more, as for targets that no rates can meet. The shares reached are logged.
     A null or empty text has no tokens and weighs nothing. Without labelled rows all domains are equally likely; the rates then come
     as near to the targets as they can. An empty table gives no rows.
     """
@@ -94,39 +100,35 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     weights = learn_domains(docs, labelled, domains)
     judged = cut_lineage(docs.select("doc_id", "text").mapInArrow(_posteriors(weights), "doc_id long, tokens long, posteriors array<double>"))
 
-    def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(domains), len(domains)))
-        for batch in batches:
-            p = _matrix(batch)
-            total += (p * batch.column("tokens").to_numpy()[:, None]).T @ p
-        yield pa.record_batch({"at": pa.array(range(total.size), pa.int32()), "value": total.ravel()})
+    def sums(slopes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens by domain, and the domains' overlap in documents with a rate above zero."""
+        size = len(domains)
 
-    def expected(slopes: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(domains))
+            total = np.zeros((size + 1, size))
             for batch in batches:
-                p = _matrix(batch)
-                total += (_rates(p, slopes) * batch.column("tokens").to_numpy()) @ p
-            yield pa.record_batch({"at": pa.array(range(total.size), pa.int32()), "value": total})
-
-        return run
-
-    def add(step: Callable, size: int) -> np.ndarray:
-        total = np.zeros(size)
-        for row in judged.select("tokens", "posteriors").mapInArrow(step, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():
+                p, tokens = _matrix(batch), batch.column("tokens").to_numpy()
+                rates = _rates(p, slopes)
+                total[0] += (rates * tokens) @ p
+                total[1:] += (p * (tokens * (rates > 0))[:, None]).T @ p
+            yield pa.record_batch({"at": pa.array(range(total.size), pa.int32()), "value": total.ravel()})
+
+        total = np.zeros((size + 1) * size)
+        for row in judged.select("tokens", "posteriors").mapInArrow(run, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():
             total[row.at] = row.value
-        return total
+        return total[:size], total[size:].reshape(size, size)
 
-    overlap = add(overlaps, len(domains) ** 2).reshape(len(domains), -1)
-    now = overlap.sum(axis=1)
-    wanted = np.array([targets[d] for d in domains]) / sum(targets.values()) * now.sum()
     slopes: list[np.ndarray] = []
+    now, overlap = sums(slopes)
+    wanted = np.array([targets[d] for d in domains]) / sum(targets.values()) * now.sum()
+    miss = lambda: float((np.abs(now - wanted) / np.maximum(wanted, 1)).max())
+    best, idle = np.inf, 0
+    while miss() > tolerance and idle < _PATIENCE:
+        best, idle = (miss(), 0) if miss() < 0.99 * best else (best, idle + 1)
+        slopes.append(np.linalg.pinv(overlap, rcond=1e-9) @ (now - wanted))
+        now, overlap = sums(slopes)
     if now.sum():
-        scale = np.maximum(now, 1)  # misses count in proportion to the domain
-        size = np.linalg.eigvalsh(overlap / np.sqrt(scale)[:, None] / np.sqrt(scale))[-1]
-        while len(slopes) < most_steps and (np.abs(now - wanted) > tolerance * np.maximum(wanted, 1)).any():
-            slopes.append((now - wanted) / scale / size)
-            now = add(expected(slopes), len(domains))
+        log.info("shares of all tokens after %d steps: %s", len(slopes), dict(zip(domains, (now / now.sum()).tolist())))
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -71,21 +71,24 @@ def chance_decay(scores: np.ndarray, corpus: np.ndarray) -> float:
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """(start, end, sum) of all maximal-scoring segments, in order, in one pass over the words that score above zero."""
+    """(start, end, sum) of all maximal-scoring segments, in order, in one pass over the words that score above zero.
+
+    Each segment knows the nearest earlier one that begins lower. Those between are skipped for good, so the time is linear.
+    """
     sums = np.cumsum(scores, dtype=np.float64)
-    kept: list[tuple[float, float, int, int]] = []  # sum before, sum at the end, start, end
+    kept: list[tuple[float, float, int, int, int]] = []  # sum before, sum at the end, start, end, nearest earlier one with a lower sum before
     for i in np.nonzero(scores > 0)[0].tolist():
-        before, upto, start = float(sums[i] - scores[i]), float(sums[i]), i
+        before, upto, start, lower = float(sums[i] - scores[i]), float(sums[i]), i, len(kept) - 1
         while True:
-            j = len(kept) - 1
-            while j >= 0 and kept[j][0] >= before:
-                j -= 1
-            if j < 0 or kept[j][1] >= upto:
+            while lower >= 0 and kept[lower][0] >= before:
+                lower = kept[lower][4]
+            if lower < 0 or kept[lower][1] >= upto:
                 break
-            before, start = kept[j][0], kept[j][2]
-            del kept[j:]
-        kept.append((before, upto, start, i + 1))
-    return [(a, b, y - x) for x, y, a, b in kept]
+            before, _, start, _, earlier = kept[lower]
+            del kept[lower:]
+            lower = earlier
+        kept.append((before, upto, start, i + 1, lower))
+    return [(a, b, y - x) for x, y, a, b, _ in kept]
 
 
 def _evidence(sums: np.ndarray, words: np.ndarray | int, decay: float, rate: float) -> np.ndarray:
@@ -158,7 +161,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, evidence, score, passages) for every row of ``docs`` (doc_id, text, other columns ignored).
 
     ``score`` is the probability that the text is toxic; ``passages`` lists the significant segments by word positions.
-    A null or empty text has no passage and the score of one without evidence.
+    A null or empty text has no passage and the score of one without evidence. Repeated rows are scored one by one; an empty table
+    gives no rows.
     """
     table = docs.sparkSession.sparkContext.broadcast(model.scores)
     return docs.select("doc_id", "text").mapInArrow(_score(table, model), _RESULT)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from itertools import combinations
 
@@ -193,7 +194,21 @@ def test_maximal_segments_hold_the_best_one():
         best = max(scores[a:b].sum() for a in range(12) for b in range(a + 1, 13))
         found = toxicity.maximal_segments(scores)
         assert max((x[2] for x in found), default=0) == max(0, best)
-        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+        # All of them: in turn the best segment of what the better ones leave, as long as it scores above zero.
+        left, want = [(0, 12)], []
+        while left:
+            low, high = left.pop()
+            value, a, b = max(((scores[a:b].sum(), a - b, a) for a in range(low, high) for b in range(a + 1, high + 1)), default=(0, 0, 0)) if low < high else (0, 0, 0)
+            a, b = b, b - a
+            if value > 0:
+                want.append((a, b, value))
+                left += [(low, a), (b, high)]
+        assert found == sorted(want)
+    # Many words above zero, each lower than the last: the scan doesn't go back over them.
+    began = time.process_time()
+    assert len(toxicity.maximal_segments(np.tile([1.0, -2.0], 100_000))) == 100_000
+    assert len(toxicity.maximal_segments(np.tile([2.0, -1.0], 100_000))) == 1
+    assert time.process_time() - began < 5
 
 
 def test_toxicity_on_held_out_rows(spark, docs):
@@ -218,6 +233,10 @@ def test_contamination_finds_edited_items(spark, docs, nothing):
         got = {(r.doc_id, r.item_id): r for r in contamination.find_contamination(table, tests, block_items=block).collect()}
         assert set(got) == {(1, 1), (2, 2)}
         assert (got[1, 1].score, got[1, 1].first_word, got[1, 1].end_word) == (1.0, 300, 340)
+    # Short items count word for word only; one of two words only as a whole text.
+    short = spark.createDataFrame([(1, "alpha beta gamma delta"), (2, "alpha beta"), (3, ""), (4, "!")], "item_id long, text string")
+    holders = spark.createDataFrame([(1, "so Alpha, beta gamma delta!"), (2, "so alpha beta gamma then"), (3, "Alpha beta."), (4, ""), (5, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.find_contamination(holders, short).collect()} == {(1, 1), (3, 2)}
     assert contamination.find_contamination(docs, tests).count() == 0
     assert contamination.find_contamination(nothing, tests).count() == contamination.find_contamination(docs, tests.limit(0)).count() == 0
 
@@ -230,6 +249,9 @@ def test_mixing_meets_its_targets(spark, docs, nothing):
     tokens = np.array([[r.tokens * r.rate * p for p in r.posteriors] for r in got]).sum(axis=0)
     assert np.allclose(tokens / tokens.sum(), [0.6, 0.4], atol=2e-3) and min(r.rate for r in got) >= 0
     assert mixing.mixing_rates(docs, table.select("doc_id", "label").limit(0), {"left": 1, "right": 1}).count() == docs.count()
+    # Half of all words are each domain's in every document: no rates can meet the targets, and the descent ends.
+    mixed = spark.createDataFrame([(i, "left right", "left" if i % 2 else "right") for i in range(40)], "doc_id long, text string, label string")
+    assert mixing.mixing_rates(mixed, mixed.select("doc_id", "label"), {"left": 0.9, "right": 0.1}).count() == 40
     assert mixing.mixing_rates(nothing, table.select("doc_id", "label").limit(0), {"left": 1}).count() == 0
 
 
