@@ -12,10 +12,27 @@ from catraca.llm import contamination, jaccard, languages, mixing, token_shards
 from catraca.llm.queries import MIX, quality_labels
 
 
+def _without(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text isn't among ``texts``, given as hashes: what is judged is a text, whatever doc_id its rows have."""
+    return docs.join(texts.toDF("_text").distinct(), F.xxhash64("text") == F.col("_text"), "left_anti").select(docs.columns)
+
+
+def _by_text(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) with the text's hash for a doc_id."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that have letters, and so a language; profiles come from those that name theirs."""
-    found = languages.predict_language(docs, languages.learn_profiles(docs))
-    return docs.join(found.where(F.col("lang_pred") == languages.UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents in a known language; profiles come from those that name theirs.
+
+    A text without letters goes, and so does one that is less than half as like its nearest language as every document that
+    names that language rightly. Rows without a doc_id and repeated ones are judged by their text; an empty table stays empty.
+    """
+    found = cut_lineage(languages.predict_language(_by_text(docs), languages.learn_profiles(docs)).dropDuplicates(["doc_id"]))
+    named = docs.select(F.xxhash64("text").alias("doc_id"), F.col("lang").alias("lang_pred")).distinct()
+    least = named.join(found, ["doc_id", "lang_pred"]).groupBy("lang_pred").agg(F.min("score").alias("least"))
+    unknown = (F.col("lang_pred") == languages.UNKNOWN) | (F.col("score") < F.col("least") / 2)
+    return _without(docs, found.join(least, "lang_pred", "left").where(unknown).select("doc_id"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +48,12 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no benchmark item, edited or not."""
-    found = contamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, edited or not.
+
+    Rows without a doc_id and repeated ones are judged by their text; an empty table stays empty.
+    """
+    found = contamination.find_contamination(_by_text(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(docs, found.select("doc_id"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +69,10 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The corpus as token shards, read back as one row a document: its ids' place, number and checksum."""
+    """The corpus as token shards, read back as one row a document: its ids' place, number and checksum.
+
+    A null text is an empty one. Repeated rows, and rows without a doc_id, have one entry each; an empty table has none.
+    """
     path = scratch_path(spark)
     token_shards.write_shards(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
     return token_shards.token_index(spark, path)
