@@ -38,13 +38,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, Jaccard similarity of 0.8 or more.
 
-    The lowest doc_id stays. Rows are judged one by one, so a doc_id that several rows have loses only those that are copies.
+    The lowest doc_id stays. Rows are judged one by one, so a doc_id that several rows have loses only those that are copies, and of equal
+    rows one stays. Texts without words, nulls included, are nobody's copies. An empty table stays empty.
     """
-    rows = cut_lineage(docs.dropDuplicates(["doc_id", "text"]).withColumn("row", F.monotonically_increasing_id()))
-    found = jaccard.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    kept = rows.select("row", "doc_id").join(found, "row").groupBy("component_id").agg(first).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = jaccard.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_shingles > 0")
+    placed = cut_lineage(rows.select("_row", "doc_id").join(found.select(F.col("doc_id").alias("_row"), "component_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first")
+    firsts = cut_lineage(placed.groupBy("component_id").agg(first))
+    gone = cut_lineage(placed.join(firsts, "component_id").where("_row <> first").select("_row"))
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
