@@ -150,7 +150,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bucket_b
     postings = cut_lineage(postings.join(matched.select("token", "n", "pos").distinct(), ["token", "n", "pos"], "left_semi"))
     wanted = groups.join(postings.select("group").distinct().withColumn("matched", F.lit(True)), "group", "left")
     members = cut_lineage(same.select("doc_id", "group").join(wanted.where("matched or members > 1").select("group", "first_id"), "group"))
-    sets = cut_lineage(_likely(docs, "doc_id", members).join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, n long, parity array<long>, shingles array<long>"))
+    # The few others that the bitmap lets through are in no pair; an exact join would shuffle all these texts.
+    sets = cut_lineage(_likely(docs, "doc_id", members).select("doc_id", "text").mapInArrow(_sets(words), "doc_id long, n long, parity array<long>, shingles array<long>"))
 
     # First each shingle's groups against one of them, and each group's members against the first.
     lead = cut_lineage(postings.groupBy("token").agg(F.min(F.struct("pos", "group", "n")).alias("lead")))
