@@ -15,6 +15,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,23 +128,27 @@ def _encoder(file: str, kind: type) -> Callable[[list[str]], list[bytes]]:
 
     model, width = Tokenizer.from_file(file), kind().itemsize
     known: dict[str, bytes] = {}
-    mark = "\x02"
-    mark_id = model.encode(mark, add_special_tokens=False).ids[0]
+    suffix = getattr(model.model, "end_of_word_suffix", None) or ""
+    size = np.array([len((model.id_to_token(i) or "").removesuffix(suffix)) for i in range(model.get_vocab_size())])  # in bytes
 
     def plain(texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, kind).tobytes() for x in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_words(words: list[str]) -> None:
-        """Many words as one text, told apart by a mark; words with the mark or a special token's bracket alone."""
-        odd = [x for x in words if "<" in x or mark in x]
-        known.update(zip(odd, plain(odd)))
-        words = [x for x in words if x not in known] if odd else words
+        """Many words as one text, told apart by their tokens' sizes; words that the library may change, and any where sizes don't fit, alone."""
+        same = {x for x in words if x.isascii() or (x == x.lower() and is_normalized("NFC", x))}
+        alone, words = [x for x in words if x not in same], list(same)
         for start in range(0, len(words), 20_000):
             some = words[start : start + 20_000]
-            ids = np.array(model.encode_batch_fast([f" {mark} ".join(some)], add_special_tokens=False)[0].ids, kind)
-            ends = np.append(np.nonzero(ids == mark_id)[0], len(ids)) * width
-            starts, joined = np.append(0, ends[:-1] + width), ids.tobytes()
-            known.update((w, joined[a:b]) for w, a, b in zip(some, starts.tolist(), ends.tolist()))
+            ids = np.array(model.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, kind)
+            wanted, upto = np.cumsum([len(x.encode()) for x in some]), np.append(0, np.cumsum(size[ids]))
+            ends = np.searchsorted(upto, wanted)
+            if upto[-1] != wanted[-1] or (upto[ends] != wanted).any():
+                alone += some
+                continue
+            ends, joined = ends * width, ids.tobytes()
+            known.update((w, joined[a:b]) for w, a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
+        known.update(zip(alone, plain(alone)))
 
     def learn(words: set[str]) -> None:
         parts = {x: (stem, x[len(stem) :]) for x in words if (stem := x.rstrip(".,;:!?")) != x and stem.isalpha()}
@@ -153,17 +158,26 @@ def _encoder(file: str, kind: type) -> Callable[[list[str]], list[bytes]]:
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > _REMEMBERED:
             known.clear()
-        split: list[list[str] | None] = []
-        for text in texts:
-            if any(x in text for x in "\x1c\x1d\x1e\x1f"):
-                split.append(None)
-                continue
-            if text.isascii() or (is_normalized("NFC", text) and "Σ" not in text and "İ" not in text):
-                text = text.lower()  # the library does so too; fewer distinct words
-            split.append(text.split())
-        learn(set().union(*(x for x in split if x)) - known.keys())
-        whole = iter(plain([x for x, words in zip(texts, split) if words is None]))
-        return [next(whole) if words is None else b"".join(map(known.__getitem__, words)) for words in split]
+        whole = [i for i, text in enumerate(texts) if any(x in text for x in "\x1c\x1d\x1e\x1f")]
+        # The library lower-cases too; doing it first leaves fewer distinct words.
+        lower = [x.lower() if x.isascii() or (is_normalized("NFC", x) and "Σ" not in x and "İ" not in x) else x for x in texts]
+        for i in whole:
+            lower[i] = ""
+        words = pc.utf8_split_whitespace(pa.array(lower, pa.large_string()))
+        pieces = words.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        coded = list(map(known.get, distinct))
+        if missing := [i for i, x in enumerate(coded) if x is None]:
+            learn({distinct[i] for i in missing})
+            for i in missing:
+                coded[i] = known[distinct[i]]
+        joined = pa.array(coded, pa.large_binary()).take(pieces.indices)
+        _, ends, ids = joined.buffers()
+        cuts = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        found = [ids[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
+        for i, alone in zip(whole, plain([texts[i] for i in whole])):
+            found[i] = alone
+        return found
 
     return encode
 
