@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catraca.lineage import cut_lineage
 from catraca.functions import ustrip, clean_label, dayfirst_timestamp, hour_band, month_number, month_start
-from catraca.operators import cards, daily, demand, finance, labels, monthly, operations, outlook, quality, regression, stats, taps
+from catraca.operators import cards, completeness, daily, demand, finance, labels, monthly, operations, outlook, quality, regression, stats, taps
 from catraca.plans import facts as fact_plans
 from catraca.plans import exports as export_plans
 from catraca.plans import loads, runs
@@ -520,6 +520,12 @@ def unusual_days(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.unusual_days(fact_plans.load_daily_facts_merged(_area(spark, folder)))
 
 
+def day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's taps as known on every later landing date, and their share of what is known now: when can a day be published?"""
+    area = _area(spark, folder)
+    return completeness.day_completeness(area.daily_records(), area.taps.select(F.to_date("loaded_at")))
+
+
 # ---- file dialects --------------------------------------------------------------------------
 
 
