@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catraca.lineage import cut_lineage
 from catraca.functions import ustrip, clean_label, dayfirst_timestamp, hour_band, month_number, month_start
-from catraca.operators import cards, completeness, daily, demand, finance, labels, monthly, operations, outlook, quality, regression, stats, taps
+from catraca.operators import cards, completeness, daily, demand, finance, labels, monthly, operations, outlook, quality, regression, segments, stats, taps
 from catraca.plans import facts as fact_plans
 from catraca.plans import exports as export_plans
 from catraca.plans import loads, runs
@@ -507,6 +507,14 @@ def weekly_card_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cards.weekly_card_retention(_area(spark, folder).daily_records())
 
 
+def rider_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards in up to four segments of riders who travel at similar hours; each segment's mean profile is written as a table."""
+    found = segments.rider_segments(segments.hour_profiles(_area(spark, folder).daily_records()))
+    found = runs.write_table(found, runs.work_folder(spark, "rider_segments"))
+    runs.write_table(segments.segment_profiles(found), runs.work_folder(spark, "segment_profiles"))
+    return found.select("cartao", "taps", "segment")
+
+
 # ---- outlook --------------------------------------------------------------------------------
 
 
