@@ -134,6 +134,18 @@ def test_token_shards_round_trip(spark, docs, texts, scratch_dir, nothing):
     assert token_shards.token_index(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_words_have_the_ids_that_whole_texts_give_them():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model = Tokenizer.from_file(file)
+    # Made-up texts: composed and split accents, capitals with odd lower case, rare white space, marks of the tokenizer itself, control characters.
+    texts = ["Été, e\u0301te\u0301! ÇA", "ΑΣ Σ İstanbul STRASSE Straße", "a\x85b\u00a0c\u3000d\u2028e \x0bf\x0c", "<P>x<s> </s>y < > <|endoftext|>", "a\x1cb \x02 c\x02", "don't we'll... 12,5 (x)", "", "   ", "\U0001f600\U0001f600, \u0301x 漢字"]
+    for some in (texts, texts[::-1], texts[6:7], []):
+        got = token_shards._encoder(file, np.uint16)(some)
+        assert [np.frombuffer(x, np.uint16).tolist() for x in got] == [model.encode(x, add_special_tokens=False).ids for x in some]
+
+
 def test_wavelet_matrix_answers_like_the_sequence():
     rng = np.random.default_rng(1)
     ids = rng.integers(0, 50, 10_000).astype(np.uint16)
