@@ -8,11 +8,14 @@ rules in a second engine; they are not used by the jobs.
 
 from __future__ import annotations
 
-from catraca.functions.dates import DAYFIRST, ISO
 from catraca.functions.numbers import GROUPED_INTEGER, PLAIN_DECIMAL
-from catraca.functions.text import WHITESPACE
 from catraca.schema import MONTH_ABBREVIATIONS, PORTUGUESE_ACCENTS, PORTUGUESE_PLAIN
 
+# d/M/yyyy with an optional H:mm, :ss and .fraction, after '-' has become '/'; and ISO dates with the same times.
+DAYFIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?$"
+ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?$"
+WHITESPACE = r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
 
 def _strip(c: str) -> str:
     return f"regexp_replace({c}, '^{WHITESPACE}+|{WHITESPACE}+$', '', 'g')"

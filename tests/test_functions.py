@@ -63,6 +63,14 @@ def test_dayfirst_timestamp_ignores_session_zone(spark):
     assert got == [dt.datetime(2017, 10, 15, 0, 30)]
 
 
+def test_dayfirst_timestamp_needs_no_datetime_pattern(spark):
+    # Made-up texts that a cast alone would read, or read otherwise.
+    odd = ["2025", "2025-05", "01/05/2025 ", " 01/05/2025", "01/05/2025\n", "2025-05-01T07:15", "2025-05-01 07:15Z", "2025/05/01", "01/05/2025 7", "01/05/2025 24:00"]
+    assert _one_column(spark, odd, dayfirst_timestamp) == [None] * len(odd)
+    plan = spark.createDataFrame([("01/05/2025",)], "v string").select(dayfirst_timestamp("v"))
+    assert "gettimestamp" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hour_band(spark):
     got = _one_column(spark, ["07:00 - 07:59", "07h às 08h", "7h", "das 7h", "sem hora", None], hour_band)
     assert got == [7, 7, 7, 7, None, None]
