@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import functions as F
 
 from catraca.operators.copies import distinct_rows, split_copies
+from catraca.operators.daily import drop_incomplete
 from catraca.operators.taps import watermarked_hourly_totals
 
 
@@ -26,16 +27,33 @@ def test_only_rows_with_copies_are_compared_in_full(spark):
     assert others.count() < 4 * again.count() + rows.filter("line is null").count()
 
 
-def test_lines_are_read_once_for_their_watermark(spark, scratch_dir):
-    rows = [("a", 1, date(2025, 5, 1), 7, "metro", 2.0, datetime(2025, 5, 2)), ("a", 2, date(2025, 5, 9), 7, "metro", 3.0, datetime(2025, 5, 10)), ("b", 1, date(2025, 5, 1), 7, "metro", 4.0, datetime(2025, 5, 11))]
-    schema = "source_path string, line_no long, data_referencia date, hora_dia int, modal string, quantity double, loaded_at timestamp"
+def _noted(folder):
+    """A step for ``mapInArrow`` that leaves one file in ``folder`` for each row it passes on."""
 
-    def counted(batches):
+    def noted(batches):
         for batch in batches:
             for _ in range(batch.num_rows):
-                open(os.path.join(scratch_dir, uuid4().hex), "w").close()
+                open(os.path.join(folder, uuid4().hex), "w").close()
             yield batch
 
-    found = watermarked_hourly_totals(spark.createDataFrame(rows, schema).mapInArrow(counted, schema))
+    return noted
+
+
+def test_lines_are_read_once_for_their_watermark(spark, scratch_dir):
+    rows = [("a", 1, date(2025, 5, 1), 7, "metro", 2.0, datetime(2025, 5, 2)), ("a", 2, date(2025, 5, 9), 7, "metro", 3.0, datetime(2025, 5, 10)), ("b", 1, date(2025, 5, 1), 7, "metro", 4.0, datetime(2025, 5, 11))]
+    schema = "source_path string, line_no long, data_referencia date, hora_dia int, modal string, quantity double, loaded_at timestamp"
+
+    found = watermarked_hourly_totals(spark.createDataFrame(rows, schema).mapInArrow(_noted(scratch_dir), schema))
     assert sorted(map(tuple, found.collect())) == [(date(2025, 5, 1), 7, "metro", 2.0, 1), (date(2025, 5, 9), 7, "metro", 3.0, 0)]
     assert len(os.listdir(scratch_dir)) == len(rows)
+
+
+def test_facts_are_computed_once_to_drop_incomplete_ones(spark, scratch_dir):
+    day = date(2025, 5, 1)
+    rows = [(day, 7, "metro", 2.0), (day, None, "metro", 3.0), (None, 7, "metro", 4.0), (day, 8, "metro", None)]
+    schema = "data_referencia date, hora_dia int, modal string, total_validacoes double"
+    found = drop_incomplete(spark.createDataFrame(rows, schema).mapInArrow(_noted(scratch_dir), schema))
+    assert [tuple(r) for r in found.collect()] == rows[:1]
+    assert len(os.listdir(scratch_dir)) == len(rows)
+    without_hours = spark.createDataFrame([(day, None, "metro", 3.0)], schema)
+    assert drop_incomplete(without_hours).count() == 1
