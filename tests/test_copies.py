@@ -27,6 +27,13 @@ def test_only_rows_with_copies_are_compared_in_full(spark):
     assert others.count() < 4 * again.count() + rows.filter("line is null").count()
 
 
+def test_hashes_are_counted_in_a_set_number_of_partitions(spark):
+    # Partitions that Spark may merge by size hold millions of hashes each, which take gigabytes to count.
+    alone, _ = split_copies(spark.range(100).toDF("line"))
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def _noted(folder):
     """A step for ``mapInArrow`` that leaves one file in ``folder`` for each row it passes on."""
 
