@@ -9,9 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from catraca.operators.copies import distinct_rows, split_copies
-from catraca.operators.daily import drop_incomplete
+from catraca.operators.copies import distinct_lines, distinct_rows, split_copies, split_numbered_copies
+from catraca.operators.daily import drop_incomplete, line_fields
 from catraca.operators.taps import watermarked_hourly_totals
+from catraca.schema import TAP_RECORDS
 
 
 def test_only_rows_with_copies_are_compared_in_full(spark):
@@ -34,6 +35,25 @@ def test_hashes_are_counted_in_a_set_number_of_partitions(spark):
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
 
 
+def test_copies_of_lines_are_found_by_number(spark):
+    # Made-up lines: some land two, three, four or five times, some have no number, one a negative one, and a few differ in their text only.
+    rows = spark.range(-1, 20_000).select(F.concat(F.lit("file"), F.col("id") % 3).alias("source_path"), F.when(F.col("id") % 997 > 0, F.col("id")).alias("line_no"), F.lit("x").alias("text"))
+    times = F.when(F.col("line_no") % 500 < 4, F.col("line_no") % 500 + 2).when(F.col("line_no") == -1, 2).otherwise(1).cast("int")
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).withColumn("text", F.when(F.col("line_no") % 1000 == 1, F.col("copy").cast("string")).otherwise(F.col("text"))).drop("copy")
+    assert Counter(distinct_lines(rows).collect()) == Counter(rows.distinct().collect())
+
+    alone, others = split_numbered_copies(rows, "source_path", "line_no")
+    assert alone.count() + others.count() == rows.count()
+    assert alone.filter("line_no is not null").groupBy("source_path", "line_no").count().filter("count > 1").isEmpty()
+    assert others.count() < rows.count() / 3
+
+
+def test_tap_lines_are_counted_in_blocks(spark):
+    # A hash for each line would take a task's memory in step with the table.
+    plan = line_fields(spark.createDataFrame([], TAP_RECORDS))._jdf.queryExecution().executedPlan().toString()
+    assert "bit_xor" in plan and "REPARTITION_BY_NUM" not in plan
+
+
 def _noted(folder):
     """A step for ``mapInArrow`` that leaves one file in ``folder`` for each row it passes on."""
 
